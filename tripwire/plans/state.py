@@ -105,3 +105,90 @@ def activity_running_totals(spark: SparkSession, tables_dir: str,
                       F.col("running_sum").alias("amount_sum"),
                       F.col("running_min").alias("amount_min"),
                       F.col("running_max").alias("amount_max"))
+
+
+def _episodes_sql(source: str, key: str, time_col: str, ties: str, gap: str, name: str) -> str:
+    """Rows of ``source`` with a 0-based episode index ``name`` and a row number ``rn``."""
+    return f"""
+SELECT *, sum(brk) OVER (PARTITION BY {key} ORDER BY {time_col}, {ties}
+                         ROWS UNBOUNDED PRECEDING)::INTEGER AS {name}
+FROM (SELECT *, CASE WHEN {time_col} - lag({time_col}) OVER (PARTITION BY {key} ORDER BY {time_col}, {ties})
+                          > INTERVAL {gap} THEN 1 ELSE 0 END AS brk
+      FROM ({source}))
+"""
+
+
+_LOGIN_EPISODES = _episodes_sql(inputs.DECODED_LOGINS_SQL, "user_id", "login_time",
+                                '"partition", "offset"', "7 DAY", "episode")
+_CLICK_SESSIONS = _episodes_sql(inputs.PARSED_CLICKS_SQL, "session_id", "event_time",
+                                "file_name, line_no", "300 SECOND", "session")
+
+# Reference SQL (DuckDB dialect) for the state queries.
+LOGIN_EPISODES_SQL = f"""
+SELECT user_id, episode, min(login_time) AS first_login, max(login_time) AS last_login,
+       max(login_time) + INTERVAL 7 DAY AS expires, count(*) AS logins,
+       count(DISTINCT ip) AS distinct_ips
+FROM ({_LOGIN_EPISODES}) GROUP BY user_id, episode
+"""
+
+LOGIN_IP_LIST_SQL = f"""
+SELECT "partition", "offset", user_id, login_time, ips, len(ips) AS size
+FROM (SELECT *, list_filter(list(ip) OVER (PARTITION BY user_id, episode
+                   ORDER BY login_time, "partition", "offset" ROWS UNBOUNDED PRECEDING),
+                   lambda x: x IS NOT NULL) AS seen
+      FROM ({_LOGIN_EPISODES})),
+     LATERAL (SELECT seen[greatest(len(seen) - 4, 1):] AS ips)
+"""
+
+_LOGIN_RANKED = f"""
+SELECT *, row_number() OVER (PARTITION BY user_id, episode ORDER BY login_time, "partition", "offset") AS rn
+FROM ({_LOGIN_EPISODES})
+"""
+
+_IP_FIRSTS = f"""
+SELECT user_id, episode, ip, min(rn) AS first_rn,
+       row_number() OVER (PARTITION BY user_id, episode ORDER BY min(rn)) AS ip_rank
+FROM ({_LOGIN_RANKED}) WHERE ip IS NOT NULL GROUP BY user_id, episode, ip
+"""
+
+LOGIN_DISTINCT_IPS_SQL = f"""
+SELECT l."partition", l."offset", l.user_id, l.login_time,
+       coalesce(list_sort(list(f.ip) FILTER (WHERE f.ip IS NOT NULL)), []) AS ips,
+       count(f.ip)::INTEGER AS size
+FROM ({_LOGIN_RANKED}) l
+LEFT JOIN ({_IP_FIRSTS}) f
+  ON f.user_id = l.user_id AND f.episode = l.episode AND f.ip_rank <= 5 AND f.first_rn <= l.rn
+GROUP BY l."partition", l."offset", l.user_id, l.login_time
+"""
+
+MULTI_IP_USERS_SQL = f"""
+SELECT f.user_id, f.episode, min(l.login_time) FILTER (WHERE f.ip_rank = 2 AND l.rn = f.first_rn) AS flagged_at,
+       count(DISTINCT f.ip)::INTEGER AS ip_count, list_sort(list(DISTINCT f.ip)) AS ips
+FROM ({_IP_FIRSTS}) f JOIN ({_LOGIN_RANKED}) l
+  ON l.user_id = f.user_id AND l.episode = f.episode AND l.rn = f.first_rn
+GROUP BY f.user_id, f.episode HAVING count(DISTINCT f.ip) >= 2
+"""
+
+CLICK_SESSIONS_SQL = f"""
+SELECT session_id, min(event_time) AS session_start, max(event_time) + INTERVAL 300 SECOND AS session_end,
+       min(user_id) AS user_id, count(*) AS events, count(*) FILTER (WHERE action = 'click') AS clicks
+FROM ({_CLICK_SESSIONS}) GROUP BY session_id, session
+"""
+
+CLICK_EVENT_PAIRS_SQL = f"""
+SELECT session_id, user_id, a.file_name AS a_file_name, a.line_no AS a_line_no, a.action AS a_action,
+       file_name AS b_file_name, line_no AS b_line_no, action AS b_action,
+       (epoch_us(event_time) - epoch_us(a.event_time)) / 1e6 AS gap_seconds
+FROM (SELECT *, lag({{'file_name': file_name, 'line_no': line_no, 'action': action, 'user_id': user_id,
+                     'event_time': event_time}})
+                  OVER (PARTITION BY session_id, session ORDER BY event_time, file_name, line_no) AS a
+      FROM ({_CLICK_SESSIONS}))
+WHERE a IS NOT NULL AND a.user_id = user_id
+"""
+
+ACTIVITY_RUNNING_TOTALS_SQL = f"""
+SELECT row_id, user_id, swim_time, count(*) OVER w AS running_count, sum(amount) OVER w AS amount_sum,
+       min(amount) OVER w AS amount_min, max(amount) OVER w AS amount_max
+FROM ({_episodes_sql(inputs.TYPED_ACTIVITY_SQL, "user_id", "swim_time", "row_id", "7 DAY", "episode")})
+WINDOW w AS (PARTITION BY user_id, episode ORDER BY swim_time, row_id ROWS UNBOUNDED PRECEDING)
+"""

@@ -70,3 +70,48 @@ def activity_bursts(activity: DataFrame, min_rows: int = 3, size_ms: int = HALF_
 def abnormal_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users with three or more activity rows in a sliding half-hour window."""
     return activity_bursts(inputs.typed_activity_rows(spark, tables_dir))
+
+
+def sliding_sql(source: str, time_col: str, size_us: int, slide_us: int) -> str:
+    """Rows of ``source`` repeated once per sliding window holding them (column ``ws``)."""
+    n = -(-size_us // slide_us)
+    return f"""
+SELECT s.*, make_timestamp((epoch_us(s.{time_col}) // {slide_us} - r.i) * {slide_us}) AS ws
+FROM ({source}) s, range({n}) r(i)
+WHERE make_timestamp((epoch_us(s.{time_col}) // {slide_us} - r.i) * {slide_us}) + INTERVAL {size_us} MICROSECOND > s.{time_col}
+"""
+
+
+# Reference SQL (DuckDB dialect) for the window queries.
+ORDER_WINDOW_COUNTS_SQL = f"""
+SELECT user_id, ws AS window_start, ws + INTERVAL 30 MINUTE AS window_end,
+       count(DISTINCT order_id) AS order_count, min(order_time) AS first_order_time,
+       max(order_time) AS last_order_time
+FROM ({sliding_sql(inputs.DECODED_ORDERS_SQL, "order_time", 1_800_000_000, 300_000_000)})
+GROUP BY user_id, ws
+"""
+
+ORDER_BURSTS_SQL = f"""
+SELECT user_id, window_start, window_end AS detection_time, order_count
+FROM ({ORDER_WINDOW_COUNTS_SQL}) WHERE order_count >= 3
+"""
+
+TAGGED_ORDERS_SQL = f"""
+SELECT "partition", "offset", user_id, order_time,
+       make_timestamp(epoch_us(order_time) // 300000000 * 300000000) AS window_start,
+       make_timestamp(epoch_us(order_time) // 300000000 * 300000000 + 300000000) AS window_end
+FROM ({inputs.DECODED_ORDERS_SQL})
+"""
+
+UNEVEN_SLIDE_COUNTS_SQL = f"""
+SELECT user_id, ws AS window_start, ws + INTERVAL 300 SECOND AS window_end, count(*) AS event_count
+FROM ({sliding_sql(inputs.PARSED_CLICKS_SQL, "event_time", 300_000_000, 200_000_000)})
+GROUP BY user_id, ws
+"""
+
+ACTIVITY_BURSTS_SQL = f"""
+SELECT user_id, ws AS windows_start, ws + INTERVAL 30 MINUTE AS window_end, count(*) AS total_orders,
+       min(swim_time) AS first_swim_time, max(swim_time) AS last_swim_time
+FROM ({sliding_sql(inputs.TYPED_ACTIVITY_SQL, "swim_time", 1_800_000_000, 300_000_000)})
+GROUP BY user_id, ws HAVING count(*) >= 3
+"""
