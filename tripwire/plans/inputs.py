@@ -36,6 +36,11 @@ def activity_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, ACTIVITY_ROWS)
 
 
+def read_rule_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, tables_dir, RULE_DOCS)
+
+
 def decoded_orders_with_rejects(spark: SparkSession, tables_dir: str) -> Decoded:
     return topics.decode_orders(order_records(spark, tables_dir))
 
