@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripwire.operators import windows as W
 from tripwire.plans import inputs, rules
 from tripwire.plans.windows import FIVE_MINUTES_MS, HALF_HOUR_MS
+from tripwire.sources import activity as activity_source
 from tripwire.sources import clicks, topics
 from tripwire.streaming.runner import StreamRun, real_events, table_stream
 
@@ -190,3 +191,56 @@ def click_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     q1.awaitTermination()
     q2.awaitTermination()
     return run.table("clicks").select(*clicks.CLICK_COLUMNS, "event_date")
+
+
+def abnormal_activity_stream(rows: DataFrame, run: StreamRun | None = None,
+                             min_rows: int = 3, delay: str = TEN_MINUTES) -> DataFrame:
+    """Abnormal activity windows over a stream of raw activity rows, each
+    emitted once after the watermark on the activity time passes it."""
+    typed = activity_source.typed_activity(rows).select("user_id", "swim_time")
+    if run is not None:
+        typed = run.with_end_marker(typed, "swim_time")
+    live = typed.withWatermark("swim_time", delay).where(real_events("swim_time"))
+    w = W.window_of(F.col("swim_time"), HALF_HOUR_MS, FIVE_MINUTES_MS)
+    agg = (live.groupBy("user_id", w.alias("w"))
+           .agg(F.count(F.lit(1)).alias("total_orders"), F.min("swim_time").alias("first_swim_time"),
+                F.max("swim_time").alias("last_swim_time")))
+    return (agg.where(F.col("total_orders") >= min_rows)
+            .select("user_id", F.col("w.start").alias("windows_start"),
+                    F.col("w.end").alias("window_end"), "total_orders", "first_swim_time",
+                    "last_swim_time"))
+
+
+def publish_to_jdbc(url: str, table: str, options: dict[str, str] | None = None,
+                    batch_size: int = 500):
+    """A ``foreachBatch`` function appending each micro-batch to a database
+    table in batches of ``batch_size`` rows, read-committed, and recording the
+    batch id in ``<table>_batches``; a replayed batch id is skipped, so a
+    restart never writes a batch twice."""
+    opts = dict(options or {})
+
+    def publish(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        log = f"{table}_batches"
+        try:
+            done = (spark.read.format("jdbc").options(url=url, dbtable=log, **opts).load()
+                    .where(F.col("batch_id") == batch_id).limit(1).count() > 0)
+        except Exception:  # the log table does not exist before the first batch
+            done = False
+        if done:
+            return
+        (df.write.format("jdbc").options(url=url, dbtable=table, batchsize=str(batch_size),
+                                         isolationLevel="READ_COMMITTED", **opts)
+         .mode("append").save())
+        (spark.createDataFrame([(int(batch_id),)], "batch_id bigint").write.format("jdbc")
+         .options(url=url, dbtable=log, **opts).mode("append").save())
+
+    return publish
+
+
+def stream_abnormal_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Abnormal activity detected over the activity table read as a stream,
+    appended once per window to the ``abnormal_behavior`` table."""
+    run = StreamRun(spark, "stream_abnormal_activity")
+    rows = table_stream(spark, tables_dir, inputs.ACTIVITY_ROWS)
+    return run.drain(abnormal_activity_stream(rows, run), "abnormal_behavior")
