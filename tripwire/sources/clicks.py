@@ -72,18 +72,16 @@ def parse_click_lines(lines: DataFrame) -> Decoded:
               .where(~_skipped(clean, F.col("line_no")))
               .select("file_name", "line_no",
                       F.from_csv(clean, _FIELDS, _CSV_OPTIONS).alias("c")))
-    user_id = P.integer_text(F.col("c.f_user"))
-    event_time = P.click_time(F.col("c.f_time"))
-    reason = (F.when(F.col("c._bad").isNotNull(), F.lit("wrong number of fields"))
-              .when(user_id.isNull(), F.lit("user is not an integer"))
-              .when(event_time.isNull(), F.lit("time does not parse")))
-    staged = staged.select(
-        "file_name", "line_no",
-        user_id.alias("user_id"),
+    typed = staged.select(
+        "file_name", "line_no", F.col("c._bad").alias("_bad"),
+        P.integer_text(F.col("c.f_user")).alias("user_id"),
         F.coalesce(F.col("c.f_session"), F.lit("")).alias("session_id"),
         F.lower(P.strip(F.col("c.f_action"))).alias("action"),
-        event_time.alias("event_time"),
-        F.coalesce(F.col("c.f_page"), F.lit("")).alias("page"),
-        reason.alias("reason"))
+        P.click_time(F.col("c.f_time")).alias("event_time"),
+        F.coalesce(F.col("c.f_page"), F.lit("")).alias("page"))
+    staged = typed.withColumn("reason", (
+        F.when(F.col("_bad").isNotNull(), F.lit("wrong number of fields"))
+        .when(F.col("user_id").isNull(), F.lit("user is not an integer"))
+        .when(F.col("event_time").isNull(), F.lit("time does not parse"))))
     return Decoded(staged.where(F.col("reason").isNull()).select(*CLICK_COLUMNS),
                    staged.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS))

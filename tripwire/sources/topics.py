@@ -96,25 +96,26 @@ def decode_orders(records: DataFrame) -> Decoded:
     A record is accepted when its value is a JSON object with a non-empty
     orderId, a decimal-integer userId (string or number, whitespace allowed)
     and an orderTime in one of the producer's forms. Redeliveries stay
-    separate rows; the record key plays no part.
+    separate rows; the record key plays no part. Each field is parsed once;
+    the rejection reason is read off the typed columns.
     """
     p = _payload(records, ORDER_PAYLOAD)
-    staged = p.select(
-        "topic", "partition", "offset",
+    typed = p.select(
+        "topic", "partition", "offset", "value",
+        F.col(f"_p.{_CORRUPT}").alias("_corrupt"),
         F.col("_p.orderId").alias("order_id"),
         P.integer_text(F.col("_p.userId")).alias("user_id"),
         P.order_time(F.col("_p.orderTime")).alias("order_time"),
         P.decimal_text(F.col("_p.amount"), 12, 2).alias("amount"),
         F.col("_p.currency").alias("currency"),
         F.col("_p.note").alias("note"),
-        F.col("timestamp").alias("arrival_time"),
-        _first_failure(
-            (F.col("value").isNull(), "null value"),
-            (F.col(f"_p.{_CORRUPT}").isNotNull(), "malformed or truncated json"),
-            (F.col("_p.orderId").isNull() | (F.col("_p.orderId") == ""), "missing orderId"),
-            (P.integer_text(F.col("_p.userId")).isNull(), "userId is not an integer"),
-            (P.order_time(F.col("_p.orderTime")).isNull(), "orderTime does not parse"),
-        ).alias("reason"))
+        F.col("timestamp").alias("arrival_time"))
+    staged = typed.withColumn("reason", _first_failure(
+        (F.col("value").isNull(), "null value"),
+        (F.col("_corrupt").isNotNull(), "malformed or truncated json"),
+        (F.col("order_id").isNull() | (F.col("order_id") == ""), "missing orderId"),
+        (F.col("user_id").isNull(), "userId is not an integer"),
+        (F.col("order_time").isNull(), "orderTime does not parse")))
     return Decoded(staged.where(F.col("reason").isNull()).select(*ORDER_COLUMNS),
                    staged.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS))
 
@@ -127,19 +128,19 @@ def decode_logins(records: DataFrame) -> Decoded:
     a missing, empty or `unknown` address becomes null and the row is kept.
     """
     p = _payload(records, LOGIN_PAYLOAD)
-    staged = p.select(
-        "topic", "partition", "offset",
+    typed = p.select(
+        "topic", "partition", "offset", "value",
+        F.col(f"_p.{_CORRUPT}").alias("_corrupt"),
         P.integer_text(F.col("_p.userId")).alias("user_id"),
         P.ip_address(F.col("_p.ip")).alias("ip"),
         P.iso_instant(F.col("_p.loginTime")).alias("login_time"),
         F.col("_p.userAgent").alias("user_agent"),
-        F.col("timestamp").alias("arrival_time"),
-        _first_failure(
-            (F.col("value").isNull(), "null value"),
-            (F.col(f"_p.{_CORRUPT}").isNotNull(), "malformed or truncated json"),
-            (P.integer_text(F.col("_p.userId")).isNull(), "userId is not an integer"),
-            (P.iso_instant(F.col("_p.loginTime")).isNull(), "loginTime does not parse"),
-        ).alias("reason"))
+        F.col("timestamp").alias("arrival_time"))
+    staged = typed.withColumn("reason", _first_failure(
+        (F.col("value").isNull(), "null value"),
+        (F.col("_corrupt").isNotNull(), "malformed or truncated json"),
+        (F.col("user_id").isNull(), "userId is not an integer"),
+        (F.col("login_time").isNull(), "loginTime does not parse")))
     return Decoded(staged.where(F.col("reason").isNull()).select(*LOGIN_COLUMNS),
                    staged.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS))
 
