@@ -62,7 +62,8 @@ def line_rules(docs: DataFrame, document_limit: int = 50, longest_template: int
     words lie in repeated windows. ``template_words``: words in lines of at most
     ``longest_template`` words that more than ``document_limit`` different
     documents of the source carry. ``kept``: not ``base_failed``, and at least
-    ``least_share`` of the words remain without template lines.
+    ``least_share`` of the words remain without template lines. ``digest`` is a
+    hash of the text.
 
     Lines are compared in lower case by their letters alone. Words end at ASCII
     white space. A null text has no words and fails; a null source is a host of
@@ -98,7 +99,7 @@ def line_rules(docs: DataFrame, document_limit: int = 50, longest_template: int
              .groupBy("doc_id", "digest").agg(F.sum("words").alias("template_words"))
              .withColumnsRenamed({"doc_id": "found_id", "digest": "found_digest"}))
     judged = facts.join(found, F.expr("doc_id <=> found_id AND digest = found_digest"), "left").select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "doc_id", "digest", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         ((F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))).alias("base_failed"),
         F.coalesce("template_words", F.lit(0)).alias("template_words"))
     return judged.withColumn("kept", ~F.col("base_failed") & (
@@ -107,4 +108,12 @@ def line_rules(docs: DataFrame, document_limit: int = 50, longest_template: int
 
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rules' statistics and verdict for all documents."""
-    return line_rules(read_table(spark, tables_dir, "documents"))
+    return line_rules(read_table(spark, tables_dir, "documents")).drop("digest")
+
+
+def without_rejected(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with all their columns."""
+    rejected = (line_rules(docs).where("NOT kept")
+                .select(F.col("doc_id").alias("rejected_id"), F.col("digest").alias("rejected_text")).distinct())
+    return docs.join(rejected, docs["doc_id"].eqNullSafe(F.col("rejected_id")) & (
+        F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("rejected_text")), "left_anti")
