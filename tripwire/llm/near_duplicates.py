@@ -161,17 +161,20 @@ def _exact_candidates(sets: DataFrame, ids: DataFrame, found: DataFrame, percent
               .agg(F.array_sort(F.collect_list(F.struct("n", "posting"))).alias("values"))
               .withColumn("common", F.size("values")))
     left = F.expr(f"common - CAST(ceil({percent} * size / 100) AS INT) + 1")
+    # ``rest`` counts a text's shingles from this one on in the order of rarity.
     lists = saved(ranked.where(left > 0)
-                  .select("doc_id", "c", "size", "common", F.explode(F.slice("values", F.lit(1), left)).alias("value"))
-                  .select("value.posting", "doc_id", "c", "size", "common"), "near-exact-lists")
+                  .select("doc_id", "c", "size", "common", F.posexplode(F.slice("values", F.lit(1), left)).alias("k", "value"))
+                  .select("value.posting", "doc_id", "c", "size", (F.col("common") - F.col("k")).alias("rest")),
+                  "near-exact-lists")
     # Only texts outside a list's largest component look for partners in the whole list.
     main = (lists.groupBy("posting", "c").count().groupBy("posting")
             .agg(F.max(F.struct("count", "c")).alias("m"), F.count("*").alias("parts"))
             .where("parts > 1").select("posting", F.col("m.c").alias("main")))
-    rest = lists.join(main, "posting").where("c <> main").drop("main")
-    other = lists.toDF("posting", "doc_id2", "c2", "size2", "common2")
-    near = rest.join(other, (rest.posting == other.posting) & (rest.c != other.c2) & F.expr(
-        f"{100 + percent} * least(common, common2) >= {percent} * (size + size2)"))
+    outside = lists.join(main, "posting").where("c <> main").drop("main")
+    other = lists.toDF("posting", "doc_id2", "c2", "size2", "rest2")
+    # At the first shingle that two texts share, enough of both must still follow.
+    near = outside.join(other, (outside.posting == other.posting) & (outside.c != other.c2) & F.expr(
+        f"{100 + percent} * least(rest, rest2) >= {percent} * (size + size2)"))
     return _unordered(near, "doc_id", "doc_id2")
 
 
