@@ -48,6 +48,8 @@ def token_changes(changes: DataFrame, rank_files: Sequence[str]) -> DataFrame:
         for batch in texts:
             yield pd.Series([[len(e(t or "")) for e in encode] for t in batch], dtype=object)
 
+    # Marked so that Spark counts after filters and joins on the changes, never before.
+    counted = counted.asNondeterministic()
     side = lambda name, sign: changes.where(F.col(name).isNotNull()).select(
         F.lit(sign).alias("sign"), *[F.col(f"{name}.{c}").alias(c) for c in ("text", "source", "lang")])
     rows = side("before", -1).unionByName(side("after", 1)).withColumn("counts", counted("text"))
