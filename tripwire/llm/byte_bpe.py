@@ -29,9 +29,11 @@ _SPACE = r"\t-\r \x85\xa0  -     　"
 _WORDS = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+"
           rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Words that a worker remembers, words that are split together, and bytes from which merging uses a queue.
-_KNOWN_WORDS = 500_000
-_BLOCK_WORDS = 200_000
+_KNOWN_WORDS = 300_000
+_BLOCK_WORDS = 100_000
 _LONG_WORD = 64
+#: Rows that leave a worker together.
+_ROWS = 500
 
 
 def _byte_letters() -> dict[str, int]:
@@ -206,22 +208,23 @@ def _codec(path: str) -> ByteBpe:
     return _loaded[path]
 
 
-def with_ids(docs: DataFrame, path: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """``docs`` with the token ids of column ``text`` in column ``ids``; null text has none."""
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series(list(_codec(path).encode(batch)), dtype=object)
-    return docs.withColumn(ids, encode(text))
-
+def round_trip(docs: DataFrame, path: str) -> DataFrame:
+    """``doc_id``, ``ids`` and ``decoded`` for every row of ``docs(doc_id, text)``.
 
-def with_decoded(docs: DataFrame, path: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
-    """``docs`` with the text of column ``ids`` in column ``decoded``; null ids give an empty text."""
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    ``ids`` are those of the tokenizer file at ``path``, ``decoded`` is the text
+    read back from them. A null or empty text has no ids and decodes as empty.
+    Repeated rows and null ids are treated like any other row; other columns are
+    ignored.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codec = _codec(path)
         for batch in batches:
-            yield pd.Series([_codec(path).decode([] if x is None else x.tolist()) for x in batch], dtype=object)
-    return docs.withColumn(decoded, decode(ids))
+            for at in range(0, len(batch), _ROWS):
+                part = batch.iloc[at:at + _ROWS]
+                ids = list(codec.encode(part["text"]))
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": pd.Series(ids, dtype=object),
+                                    "decoded": [codec.decode(i.tolist()) for i in ids]})
+    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, ids array<int>, decoded string")
 
 
 def document_token_digests(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -231,8 +234,7 @@ def document_token_digests(spark: SparkSession, tables_dir: str, folder: str | N
     over the decoded text. Two runs agree exactly if all ids and texts do.
     """
     path = os.path.join(tokenizer_folder(folder), "byte_bpe_50k.json")
-    docs = with_ids(read_table(spark, tables_dir, "documents").select("doc_id", "text"), path)
-    return with_decoded(docs, path).select(
+    return round_trip(read_table(spark, tables_dir, "documents"), path).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
