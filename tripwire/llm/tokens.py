@@ -9,12 +9,15 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
-_KNOWN_WORDS = 300_000
-_SPACES = re.compile(r"[ \t-\r]+")
+#: Words that a worker remembers, and words that are looked up together.
+_KNOWN_WORDS = 400_000
+_BLOCK_WORDS = 200_000
+_split = re.compile(r"[ \t-\r]+").split
 
 
 def tokenizer_folder(folder: str | None = None) -> str:
@@ -22,24 +25,54 @@ def tokenizer_folder(folder: str | None = None) -> str:
 
 
 class WordTokenizer:
-    """Ids of a tokenizer that drops white space, so that words are independent.
+    """Ids of a lower-casing tokenizer that drops white space, so that words are independent.
 
     Most words of a corpus recur; each worker encodes a word once and remembers
     it, up to a fixed number of words.
     """
 
     def __init__(self, path: str):
-        self._encode = Tokenizer.from_file(path).encode_batch_fast
+        tokenizer = Tokenizer.from_file(path)
+        self._encode = tokenizer.encode_batch_fast
+        self._ends = np.zeros(tokenizer.get_vocab_size(), bool)
+        self._ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self._ids: dict[str, bytes] = {}
 
     def __call__(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text as unsigned 32-bit numbers; null counts as empty."""
+        held: list[list[str]] = []
+        words = 0
         for text in texts:
-            words = _SPACES.split(text or "")
-            if new := list({w for w in words if w not in self._ids}):
-                if len(self._ids) > _KNOWN_WORDS:
-                    self._ids.clear()
-                    new = list(set(words))
-                for word, found in zip(new, self._encode(new, add_special_tokens=False)):
-                    self._ids[word] = np.array(found.ids, "<u4").tobytes()
+            held.append(_split(text or ""))
+            words += len(held[-1])
+            if words > _BLOCK_WORDS:
+                yield from self._found(held)
+                held, words = [], 0
+        yield from self._found(held)
+
+    def _found(self, texts: list[list[str]]) -> Iterator[np.ndarray]:
+        if len(self._ids) > _KNOWN_WORDS:
+            self._ids.clear()
+        self._learn(set(chain.from_iterable(texts)) - self._ids.keys())
+        for words in texts:
             yield np.frombuffer(b"".join(map(self._ids.__getitem__, words)), "<u4")
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words; plain ones, with a comma or full stop or not, share one call."""
+        plain, other = [], [",", "."]
+        for word in words:
+            stem = word[:-1] if word[-1:] in (",", ".") else word
+            low = stem.lower()
+            # Letters up to U+024F are left alone by normalisation.
+            if low.isalpha() and max(stem) < "ɐ":
+                plain.append((word, low, word[len(stem):]))
+            else:
+                other.append(word)
+        for word, found in zip(other, self._encode(other, add_special_tokens=False)):
+            self._ids[word] = np.array(found.ids, "<u4").tobytes()
+        if stems := list({low for _, low, _ in plain} - self._ids.keys()):
+            ids = np.array(self._encode([" ".join(stems)], add_special_tokens=False)[0].ids, "<u4")
+            raw, ends = ids.tobytes(), (4 * (np.flatnonzero(self._ends[ids]) + 1)).tolist()
+            self._ids.update(zip(stems, (raw[a:b] for a, b in zip([0, *ends], ends))))
+        for word, low, mark in plain:
+            self._ids[word] = self._ids[low] + (self._ids[mark] if mark else b"")
