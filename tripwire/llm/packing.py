@@ -15,6 +15,7 @@ import bisect
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -142,6 +143,10 @@ def packed_documents(spark: SparkSession, tables_dir: str, folder: str | None =
 
 
 def word_tokenizer(folder: str | None = None) -> Callable[[], Callable]:
-    def make() -> WordTokenizer:
-        return WordTokenizer(os.path.join(tokenizer_folder(folder), "word_bpe_49k.json"))
-    return make
+    return lambda: _loaded_tokenizer(os.path.join(tokenizer_folder(folder), "word_bpe_49k.json"))
+
+
+@cache
+def _loaded_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per worker, so that words stay known between tasks."""
+    return WordTokenizer(path)
