@@ -6,7 +6,7 @@ never stops a job; callers decide whether a null means "reject the row".
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ISO-8601 with a `T` separator and a `Z` or `+hh:mm` offset; the fraction is optional.
@@ -83,3 +83,13 @@ def ip_address(text: Column) -> Column:
 def utf8(binary: Column) -> Column:
     """Bytes decoded as UTF-8 text; null stays null."""
     return binary.cast("string")
+
+
+def parsed_once(df: DataFrame) -> DataFrame:
+    """``df`` behind a generator of one row each.
+
+    Spark copies the expressions of a column into every filter on it that it
+    pushes down, so parsing would run again for each. It does not push filters
+    through a generator.
+    """
+    return df.select(F.explode(F.array(F.struct(*df.columns))).alias("_row")).select("_row.*")

@@ -79,7 +79,7 @@ def parse_click_lines(lines: DataFrame) -> Decoded:
         F.lower(P.strip(F.col("c.f_action"))).alias("action"),
         P.click_time(F.col("c.f_time")).alias("event_time"),
         F.coalesce(F.col("c.f_page"), F.lit("")).alias("page"))
-    staged = typed.withColumn("reason", (
+    staged = P.parsed_once(typed).withColumn("reason", (
         F.when(F.col("_bad").isNotNull(), F.lit("wrong number of fields"))
         .when(F.col("user_id").isNull(), F.lit("user is not an integer"))
         .when(F.col("event_time").isNull(), F.lit("time does not parse"))))

@@ -110,7 +110,7 @@ def decode_orders(records: DataFrame) -> Decoded:
         F.col("_p.currency").alias("currency"),
         F.col("_p.note").alias("note"),
         F.col("timestamp").alias("arrival_time"))
-    staged = typed.withColumn("reason", _first_failure(
+    staged = P.parsed_once(typed).withColumn("reason", _first_failure(
         (F.col("value").isNull(), "null value"),
         (F.col("_corrupt").isNotNull(), "malformed or truncated json"),
         (F.col("order_id").isNull() | (F.col("order_id") == ""), "missing orderId"),
@@ -136,7 +136,7 @@ def decode_logins(records: DataFrame) -> Decoded:
         P.iso_instant(F.col("_p.loginTime")).alias("login_time"),
         F.col("_p.userAgent").alias("user_agent"),
         F.col("timestamp").alias("arrival_time"))
-    staged = typed.withColumn("reason", _first_failure(
+    staged = P.parsed_once(typed).withColumn("reason", _first_failure(
         (F.col("value").isNull(), "null value"),
         (F.col("_corrupt").isNotNull(), "malformed or truncated json"),
         (F.col("user_id").isNull(), "userId is not an integer"),

@@ -110,7 +110,7 @@ def rule_table_stream(lines: DataFrame, rule_rows: DataFrame, delay_ms: int,
     pass the largest watermark delay plus window size of the rules, so no
     event within any rule's own delay is dropped."""
     events = clicks.parse_click_lines(lines).rows.select("user_id", "action", "event_time")
-    matched = events.join(F.broadcast(rule_rows), events["action"] == rule_rows["event_type"])
+    matched = events.join(rule_rows, events["action"] == rule_rows["event_type"])
     starts = W.sliding_windows(F.col("event_time"), F.col("size_ms"), F.col("slide_ms"))
     tagged = matched.select("rule_name", "rule_index", "user_id", "size_ms", "min_count",
                             F.explode(starts).alias("window_start"))
