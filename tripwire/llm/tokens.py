@@ -59,20 +59,27 @@ class WordTokenizer:
 
     def _learn(self, words: set[str]) -> None:
         """Encode new words; plain ones, with a comma or full stop or not, share one call."""
-        plain, other = [], [",", "."]
+        ids_of = self._ids
+        plain: list[str] = []
+        lows: list[str] = []
+        other = [",", "."]
         for word in words:
-            stem = word[:-1] if word[-1:] in (",", ".") else word
-            low = stem.lower()
+            low = (word[:-1] if word.endswith((",", ".")) else word).lower()
             # Letters up to U+024F are left alone by normalisation.
-            if low.isalpha() and max(stem) < "ɐ":
-                plain.append((word, low, word[len(stem):]))
+            if low.isalpha() and (low.isascii() or max(low) < "ɐ"):
+                plain.append(word)
+                lows.append(low)
             else:
                 other.append(word)
         for word, found in zip(other, self._encode(other, add_special_tokens=False)):
-            self._ids[word] = np.array(found.ids, "<u4").tobytes()
-        if stems := list({low for _, low, _ in plain} - self._ids.keys()):
+            ids_of[word] = np.array(found.ids, "<u4").tobytes()
+        if stems := list(set(lows) - ids_of.keys()):
             ids = np.array(self._encode([" ".join(stems)], add_special_tokens=False)[0].ids, "<u4")
             raw, ends = ids.tobytes(), (4 * (np.flatnonzero(self._ends[ids]) + 1)).tolist()
-            self._ids.update(zip(stems, (raw[a:b] for a, b in zip([0, *ends], ends))))
-        for word, low, mark in plain:
-            self._ids[word] = self._ids[low] + (self._ids[mark] if mark else b"")
+            start = 0
+            for stem, end in zip(stems, ends):
+                ids_of[stem] = raw[start:end]
+                start = end
+        marks = {",": ids_of[","], ".": ids_of["."]}
+        for word, low in zip(plain, lows):
+            ids_of[word] = ids_of[low] + marks.get(word[-1], b"")
