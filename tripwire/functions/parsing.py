@@ -41,14 +41,17 @@ def utc_wall_clock(text: Column) -> Column:
         F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(SPACE_ZONED)))
 
 
-def epoch_millis(text: Column) -> Column:
-    """Digits giving milliseconds since the Unix epoch, as a timestamp; else null."""
-    return F.when(text.rlike(r"^-?[0-9]{1,18}$"), F.timestamp_millis(text.try_cast("bigint")))
+def json_text(value: Column) -> Column:
+    """The text of a JSON string; null for numbers, objects and all else."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def order_time(text: Column) -> Column:
-    """The order time forms a producer may send: ISO zoned, UTC wall clock, epoch ms."""
-    return F.coalesce(iso_instant(text), utc_wall_clock(text), epoch_millis(text))
+def order_time(value: Column) -> Column:
+    """The order time forms a producer may send: ISO zoned or UTC wall clock
+    as a JSON string, milliseconds since the Unix epoch as a JSON number."""
+    text = json_text(value)
+    millis = F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
+    return F.coalesce(iso_instant(text), utc_wall_clock(text), F.timestamp_millis(millis))
 
 
 def activity_time(text: Column) -> Column:

@@ -100,7 +100,7 @@ WITH raw AS (
   SELECT "partition", "offset", "timestamp" AS arrival_time, try_cast(decode(value) AS JSON) AS j
   FROM order_messages WHERE value IS NOT NULL
 ), f AS (
-  SELECT *, j->>'orderId' AS oid, regexp_replace(j->>'userId', '^\s+|\s+$', '', 'g') AS uid,
+  SELECT *, j->>'orderId' AS oid, json_type(j->'orderId') AS oidt, regexp_replace(j->>'userId', '^\s+|\s+$', '', 'g') AS uid,
          j->>'orderTime' AS ot, json_type(j->'orderTime') AS ott
   FROM raw WHERE json_type(j) = 'OBJECT'
 ), t AS (
@@ -115,7 +115,7 @@ SELECT "partition", "offset", oid AS order_id, CAST(uid AS BIGINT) AS user_id, o
        try_cast(trim(j->>'amount') AS DECIMAL(12,2)) AS amount, j->>'currency' AS currency,
        j->>'note' AS note, CAST(timezone('UTC', arrival_time) AS TIMESTAMP) AS arrival_time
 FROM t
-WHERE oid IS NOT NULL AND oid <> '' AND regexp_full_match(uid, '[+-]?[0-9]+')
+WHERE oidt = 'VARCHAR' AND oid <> '' AND regexp_full_match(uid, '[+-]?[0-9]+')
   AND try_cast(uid AS BIGINT) IS NOT NULL AND order_time IS NOT NULL
 """
 

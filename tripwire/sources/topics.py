@@ -17,14 +17,13 @@ from tripwire.sources import Decoded
 ORDERS_TOPIC = "user_orders"
 LOGINS_TOPIC = "user_ip_logs"
 
-_CORRUPT = "_corrupt_record"
-
 # Declared payload of topic user_orders. Fields are read as text and typed
-# afterwards, because producers send numbers both bare and quoted.
+# afterwards, because producers send numbers both bare and quoted. Where the
+# JSON type decides what a value means, it is kept as a variant.
 ORDER_PAYLOAD = T.StructType([
-    T.StructField("orderId", T.StringType()),
+    T.StructField("orderId", T.VariantType()),
     T.StructField("userId", T.StringType()),
-    T.StructField("orderTime", T.StringType()),
+    T.StructField("orderTime", T.VariantType()),
     T.StructField("amount", T.StringType()),
     T.StructField("currency", T.StringType()),
     T.StructField("note", T.StringType()),
@@ -75,10 +74,15 @@ def stream_topics(spark: SparkSession, bootstrap_servers: str, topics: str,
 
 
 def _payload(records: DataFrame, schema: T.StructType) -> DataFrame:
-    with_corrupt = T.StructType(schema.fields + [T.StructField(_CORRUPT, T.StringType())])
-    return records.withColumn(
-        "_p", F.from_json(P.utf8(F.col("value")), with_corrupt,
-                          {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}))
+    """Add ``_p``, the value read as one JSON object, null if it is anything else.
+
+    Spark's parser stops at the end of the first object. Inside an enclosing
+    object, text that follows it is a syntax error and leaves ``end`` unread.
+    """
+    enclosing = T.StructType([T.StructField("payload", schema), T.StructField("end", T.BooleanType())])
+    parsed = F.from_json(F.concat(F.lit('{"payload":'), P.utf8(F.col("value")), F.lit(',"end":true}')), enclosing)
+    return (records.withColumn("_e", parsed)
+            .withColumn("_p", F.when(F.col("_e.end"), F.col("_e.payload"))))
 
 
 def _first_failure(*checks: tuple[Column, str]) -> Column:
@@ -102,8 +106,8 @@ def decode_orders(records: DataFrame) -> Decoded:
     p = _payload(records, ORDER_PAYLOAD)
     typed = p.select(
         "topic", "partition", "offset", "value",
-        F.col(f"_p.{_CORRUPT}").alias("_corrupt"),
-        F.col("_p.orderId").alias("order_id"),
+        F.col("_p").isNull().alias("_malformed"),
+        P.json_text(F.col("_p.orderId")).alias("order_id"),
         P.integer_text(F.col("_p.userId")).alias("user_id"),
         P.order_time(F.col("_p.orderTime")).alias("order_time"),
         P.decimal_text(F.col("_p.amount"), 12, 2).alias("amount"),
@@ -112,8 +116,8 @@ def decode_orders(records: DataFrame) -> Decoded:
         F.col("timestamp").alias("arrival_time"))
     staged = P.parsed_once(typed).withColumn("reason", _first_failure(
         (F.col("value").isNull(), "null value"),
-        (F.col("_corrupt").isNotNull(), "malformed or truncated json"),
-        (F.col("order_id").isNull() | (F.col("order_id") == ""), "missing orderId"),
+        (F.col("_malformed"), "not one complete json object"),
+        (F.col("order_id").isNull() | (F.col("order_id") == ""), "orderId is not a non-empty string"),
         (F.col("user_id").isNull(), "userId is not an integer"),
         (F.col("order_time").isNull(), "orderTime does not parse")))
     return Decoded(staged.where(F.col("reason").isNull()).select(*ORDER_COLUMNS),
@@ -130,7 +134,7 @@ def decode_logins(records: DataFrame) -> Decoded:
     p = _payload(records, LOGIN_PAYLOAD)
     typed = p.select(
         "topic", "partition", "offset", "value",
-        F.col(f"_p.{_CORRUPT}").alias("_corrupt"),
+        F.col("_p").isNull().alias("_malformed"),
         P.integer_text(F.col("_p.userId")).alias("user_id"),
         P.ip_address(F.col("_p.ip")).alias("ip"),
         P.iso_instant(F.col("_p.loginTime")).alias("login_time"),
@@ -138,7 +142,7 @@ def decode_logins(records: DataFrame) -> Decoded:
         F.col("timestamp").alias("arrival_time"))
     staged = P.parsed_once(typed).withColumn("reason", _first_failure(
         (F.col("value").isNull(), "null value"),
-        (F.col("_corrupt").isNotNull(), "malformed or truncated json"),
+        (F.col("_malformed"), "not one complete json object"),
         (F.col("user_id").isNull(), "userId is not an integer"),
         (F.col("login_time").isNull(), "loginTime does not parse")))
     return Decoded(staged.where(F.col("reason").isNull()).select(*LOGIN_COLUMNS),
