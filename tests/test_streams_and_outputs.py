@@ -97,8 +97,8 @@ def test_alert_upsert_matches_last_run_and_is_idempotent(spark, sf0001):
 
 def test_incremental_read_delivers_each_row_once(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="mark-")
-    first = outputs.activity_incremental_read(spark, sf0001, mark_folder=folder)
-    again = outputs.activity_incremental_read(spark, sf0001, mark_folder=folder)
+    first = outputs.activity_incremental_read(spark, sf0001, folder=folder)
+    again = outputs.activity_incremental_read(spark, sf0001, folder=folder)
     assert first.count() == inputs.typed_activity_rows(spark, sf0001).count()
     assert again.count() == 0
 

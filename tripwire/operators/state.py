@@ -29,12 +29,12 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK_MS = 3_600_000
 
 
-def _us(ms: int) -> int:
-    return int(ms) * 1000
+def _us(ms: int | Column) -> Column:
+    return ms.cast("bigint") * 1000 if isinstance(ms, Column) else F.lit(int(ms) * 1000)
 
 
-def _bucket(time: Column, width_ms: int) -> Column:
-    return F.floor(F.unix_micros(time) / F.lit(_us(width_ms))).cast("bigint")
+def _bucket(time: Column, width_ms: int | Column) -> Column:
+    return F.floor(F.unix_micros(time) / _us(width_ms)).cast("bigint")
 
 
 def _chunk_ms(gap_ms: int, chunk_ms: int | None) -> int:
@@ -44,12 +44,14 @@ def _chunk_ms(gap_ms: int, chunk_ms: int | None) -> int:
     return width
 
 
-def with_episodes(events: DataFrame, keys: list[str], time_col: str, gap_ms: int,
+def with_episodes(events: DataFrame, keys: list[str], time_col: str, gap_ms: int | str,
                   episode: str = "episode") -> DataFrame:
     """Add a 0-based ``episode`` index per key; a gap above ``gap_ms`` starts a new one.
 
+    ``gap_ms`` may name one of ``keys``, when keys differ in their gap.
     Rows with a null key or time are dropped: they belong to no episode.
     """
+    gap_ms = F.col(gap_ms) if isinstance(gap_ms, str) else gap_ms
     live = events.where(F.col(time_col).isNotNull())
     for k in keys:
         live = live.where(F.col(k).isNotNull())
@@ -58,7 +60,7 @@ def with_episodes(events: DataFrame, keys: list[str], time_col: str, gap_ms: int
                                              F.max(time_col).alias("_bl"))
     by_key = Window.partitionBy(*keys).orderBy("_eb")
     gap = F.unix_micros(F.col("_bf")) - F.unix_micros(F.lag("_bl").over(by_key))
-    breaks = F.when(gap > F.lit(_us(gap_ms)), 1).otherwise(0)
+    breaks = F.when(gap > _us(gap_ms), 1).otherwise(0)
     numbered = (buckets.withColumn("_brk", breaks)
                 .withColumn(episode, F.sum("_brk").over(
                     by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
@@ -77,7 +79,7 @@ def episode_summary(events: DataFrame, keys: list[str], time_col: str, gap_ms: i
         aggs.append(F.count_distinct(F.col(value_col)).alias("distinct_values"))
     out = ep.groupBy(*keys, "episode").agg(*aggs)
     return out.withColumn(
-        "expires", F.timestamp_micros(F.unix_micros("last_time") + F.lit(_us(gap_ms))))
+        "expires", F.timestamp_micros(F.unix_micros("last_time") + _us(gap_ms)))
 
 
 def sessions(events: DataFrame, keys: list[str], time_col: str, gap_ms: int,
@@ -86,7 +88,7 @@ def sessions(events: DataFrame, keys: list[str], time_col: str, gap_ms: int,
     event plus the gap, as Spark's ``session_window`` defines it) and count."""
     ep = with_episodes(events, keys, time_col, gap_ms, "session")
     aggs = [F.min(time_col).alias("session_start"),
-            F.timestamp_micros(F.unix_micros(F.max(time_col)) + F.lit(_us(gap_ms)))
+            F.timestamp_micros(F.unix_micros(F.max(time_col)) + _us(gap_ms))
             .alias("session_end"),
             F.count(F.lit(1)).alias("events")]
     return ep.groupBy(*keys, "session").agg(*aggs, *(extra_aggs or []))
@@ -178,6 +180,28 @@ def last_values(events: DataFrame, keys: list[str], time_col: str, tie_cols: lis
     return out.drop(*[c for c in out.columns if c.startswith("_")])
 
 
+def nth_event_times(rows: DataFrame, keys: list[str], time_col: str, wanted: DataFrame,
+                    chunk_ms: int = 600_000) -> DataFrame:
+    """``wanted`` (columns of ``keys``, ``nth`` and others) with ``reached``, the
+    time of the ``nth`` event of its key in time order.
+
+    Keys with fewer events are left out. Events are counted by chunk first, so
+    only the chunk that holds the event is numbered, not the whole key.
+    """
+    part = [*keys, "_chunk"]
+    rows = rows.select(*keys, F.col(time_col).alias("reached"),
+                       _bucket(F.col(time_col), chunk_ms).alias("_chunk"))
+    to_here = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, 0)
+    chunks = (rows.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_end", F.sum("_n").over(to_here)))
+    places = (wanted.join(chunks, keys)
+              .where((F.col("nth") <= F.col("_end")) & (F.col("nth") > F.col("_end") - F.col("_n")))
+              .withColumn("_place", F.col("nth") - (F.col("_end") - F.col("_n"))).drop("_n", "_end"))
+    numbered = rows.withColumn("_place", F.row_number().over(
+        Window.partitionBy(*part).orderBy("reached")).cast("bigint"))
+    return places.join(numbered, [*part, "_place"]).drop("_chunk", "_place")
+
+
 def first_appearances(events: DataFrame, keys: list[str], time_col: str,
                       tie_cols: list[str], value_col: str, gap_ms: int,
                       top: int | None = None) -> tuple[DataFrame, DataFrame]:
