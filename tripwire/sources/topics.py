@@ -116,7 +116,7 @@ def decode_orders(records: DataFrame) -> Decoded:
         F.col("timestamp").alias("arrival_time"))
     staged = P.parsed_once(typed).withColumn("reason", _first_failure(
         (F.col("value").isNull(), "null value"),
-        (F.col("_malformed"), "not one complete json object"),
+        (F.col("_malformed"), "malformed or truncated json"),
         (F.col("order_id").isNull() | (F.col("order_id") == ""), "orderId is not a non-empty string"),
         (F.col("user_id").isNull(), "userId is not an integer"),
         (F.col("order_time").isNull(), "orderTime does not parse")))
@@ -142,7 +142,7 @@ def decode_logins(records: DataFrame) -> Decoded:
         F.col("timestamp").alias("arrival_time"))
     staged = P.parsed_once(typed).withColumn("reason", _first_failure(
         (F.col("value").isNull(), "null value"),
-        (F.col("_malformed"), "not one complete json object"),
+        (F.col("_malformed"), "malformed or truncated json"),
         (F.col("user_id").isNull(), "userId is not an integer"),
         (F.col("login_time").isNull(), "loginTime does not parse")))
     return Decoded(staged.where(F.col("reason").isNull()).select(*LOGIN_COLUMNS),
