@@ -133,6 +133,28 @@ def test_quality_rules(spark):
     assert left.columns == documents(spark, []).columns and left.count() == sum(r.kept for r in found)
 
 
+def page_rows(first, count, lines):
+    """Documents of one source, each with the lines that ``lines(i)`` gives."""
+    return [(first + i, "\n".join(lines(i))) for i in range(count)]
+
+
+def test_quality_rules_keep_edited_copies_and_drop_menu_pages(spark):
+    rng = random.Random(6)
+    poem = [sentence(rng, 7) for _ in range(12)]
+    menu = [sentence(rng, 6) for _ in range(5)]
+
+    def edited(i):
+        words = [line.split() for line in poem]
+        for k in rng.sample(range(12), i % 4):
+            words[k][rng.randrange(7)] = f"edit{chr(97 + i % 26)}{chr(97 + i // 26)}"
+        return [" ".join(w) for w in words]
+
+    rows = (page_rows(0, 200, edited) + page_rows(1000, 200, lambda i: [*menu, sentence(rng, 6)])
+            + page_rows(2000, 300, lambda i: [sentence(rng, 10) for _ in range(4)]))
+    kept = {r.doc_id: r.kept for r in quality_rules.line_rules(documents(spark, rows)).collect()}
+    assert {i for i in kept if not kept[i]} == set(range(1000, 1200))
+
+
 def test_quality_model_learns_and_covers_long_texts(spark):
     rng = random.Random(5)
     good = [sentence(rng, 50) for _ in range(80)]

@@ -5,9 +5,11 @@ or another template, not content. Such lines are found by counting, per host,
 the distinct documents of every normalised line. A document of which little is
 left without them is rejected.
 
-Exact copies of a document count once, and only short lines can be templates:
-paragraphs that recur because whole documents were copied are the business of
-deduplication, which keeps one of them.
+A line also recurs because whole documents were copied, which is the business of
+deduplication: it keeps one of them. So exact copies count once, and edited ones
+not at all. They are told by what surrounds the line: a template stands among
+lines that only its document has, while an edited copy has only shared lines and
+slightly changed ones, which still begin or end like a shared line.
 """
 
 from __future__ import annotations
@@ -20,6 +22,10 @@ from tripwire.session import read_table
 
 _SPACE = r" \t-\r"
 WINDOW = 8
+#: Lines are near copies if they begin or end with the same words, half of them or this many.
+END_WORDS = 4
+#: Documents with a smaller share of words in lines of their own are copies of others.
+OWN_SHARE = 0.1
 
 
 def _words(text: Column) -> Column:
@@ -54,6 +60,28 @@ def _covered(windows: Column) -> Column:
         F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(let(places(h), total)))
 
 
+def _templates(lines: DataFrame, document_limit: int, longest_template: int) -> DataFrame:
+    """``(on_host, template)``: the lines that enough documents with lines of their own carry."""
+    # Edits take a line from some copies of a group, so half the limit already makes it a shared one.
+    shared = saved(lines.groupBy("host", "hash").agg(
+        F.count_distinct("digest").alias("documents"), F.max("words").alias("words"),
+        F.min("head").alias("head"), F.min("tail").alias("tail")).where(2 * F.col("documents") > document_limit),
+        "quality-shared-lines")
+    marked = lines
+    for part in ("hash", "head", "tail"):
+        known = shared.select(F.col("host").alias(f"{part}_host"), F.col(part).alias(f"shared_{part}")).distinct()
+        marked = marked.join(known, F.expr(f"host <=> {part}_host AND {part} = shared_{part}"), "left")
+    own = F.when(F.coalesce("shared_hash", "shared_head", "shared_tail").isNull(), F.col("words")).otherwise(0)
+    return (marked.groupBy("host", "digest")
+            .agg(F.sum(own).alias("own"), F.sum("words").alias("words"), F.collect_set("shared_hash").alias("shared"))
+            .where(F.col("own") >= OWN_SHARE * F.col("words"))
+            .select("host", F.explode("shared").alias("hash"))
+            .groupBy("host", "hash").agg(F.count("*").alias("carriers")).where(F.col("carriers") > document_limit)
+            .join(shared.where(F.col("words") <= longest_template).select(F.col("host").alias("on_host"), F.col("hash").alias("template")),
+                  F.expr("host <=> on_host AND hash = template"), "left_semi")
+            .select(F.col("host").alias("on_host"), F.col("hash").alias("template")))
+
+
 def line_rules(docs: DataFrame, document_limit: int = 50, longest_template: int = 40,
                least_words: int = 20, least_share: float = 0.3) -> DataFrame:
     """Statistics and a verdict for every row of ``docs(doc_id, text, source)``.
@@ -61,7 +89,7 @@ def line_rules(docs: DataFrame, document_limit: int = 50, longest_template: int
     ``base_failed``: fewer than ``least_words`` words, or over 30 per cent of the
     words lie in repeated windows. ``template_words``: words in lines of at most
     ``longest_template`` words that more than ``document_limit`` different
-    documents of the source carry. ``kept``: not ``base_failed``, and at least
+    documents of the source carry, edited copies of others left out. ``kept``: not ``base_failed``, and at least
     ``least_share`` of the words remain without template lines. ``digest`` is a
     hash of the text.
 
@@ -76,9 +104,15 @@ def line_rules(docs: DataFrame, document_limit: int = 50, longest_template: int
         "lines": F.filter(F.split("text", "\n"), lambda x: x.rlike(f"[^{_SPACE}]"))})
 
     def line(x: Column) -> Column:
-        return F.struct(F.xxhash64(F.trim(F.regexp_replace(F.lower(x), r"\P{L}+", " "))).alias("hash"),
+        return F.struct(F.split(F.trim(F.regexp_replace(F.lower(x), r"\P{L}+", " ")), " ").alias("letters"),
                         F.size(_words(x)).alias("words"))
 
+    def hashed(x: Column) -> Column:
+        letters = x["letters"]
+        n = F.greatest(F.lit(1), F.least(F.lit(END_WORDS), F.floor(F.size(letters) / 2).cast("int")))
+        return F.struct(F.xxhash64(letters).alias("hash"), x["words"].alias("words"),
+                        F.hash(F.slice(letters, 1, n)).alias("head"), F.hash(F.slice(letters, -n, n)).alias("tail"))
+
     facts = saved(split.select(
         "doc_id", "host", "digest",
         F.size("words").cast("long").alias("n_words"),
@@ -86,14 +120,13 @@ def line_rules(docs: DataFrame, document_limit: int = 50, longest_template: int
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
-        F.filter(F.transform("lines", line), lambda x: x["words"] <= longest_template).alias("lines")),
+        F.transform(F.transform("lines", line), hashed).alias("lines")),
         "quality-facts")
 
-    # A line that a document repeats is counted once, with the words of all its places.
     lines = (facts.select("doc_id", "host", "digest", F.posexplode("lines").alias("place", "line"))
-             .select("doc_id", "host", "digest", "place", "line.hash", "line.words"))
-    templates = saved(lines.groupBy("host", "hash").agg(F.count_distinct("digest").alias("documents"))
-                      .where(F.col("documents") > document_limit).select(F.col("host").alias("on_host"), F.col("hash").alias("template")), "quality-templates")
+             .select("doc_id", "host", "digest", "place", "line.*"))
+    templates = saved(_templates(lines, document_limit, longest_template), "quality-templates")
+    # A line that a document repeats is counted once, with the words of all its places.
     found = (lines.join(templates, F.expr("host <=> on_host AND hash = template"), "left_semi")
              .groupBy("doc_id", "digest", "place").agg(F.max("words").alias("words"))
              .groupBy("doc_id", "digest").agg(F.sum("words").alias("template_words"))
