@@ -155,6 +155,19 @@ def test_quality_rules_keep_edited_copies_and_drop_menu_pages(spark):
     assert {i for i in kept if not kept[i]} == set(range(1000, 1200))
 
 
+def test_quality_rules_judge_small_and_large_hosts_alike(spark):
+    rng = random.Random(7)
+    menu, refrain = [[sentence(rng, 6) for _ in range(5)] for _ in range(2)]
+    rows = []
+    for first, size in ((0, 100), (10000, 3000)):
+        rows += page_rows(first, size * 30 // 100, lambda i: [*menu, sentence(rng, 6)])
+        rows += page_rows(first + 4000, size * 2 // 100, lambda i: [*refrain, sentence(rng, 6)])
+        rows += page_rows(first + 5000, size * 68 // 100, lambda i: [sentence(rng, 30)])
+    docs = documents(spark, rows).withColumn("source", F.when(F.col("doc_id") < 10000, "small").otherwise("large"))
+    kept = {r.doc_id: r.kept for r in quality_rules.line_rules(docs).collect()}
+    assert {i for i in kept if not kept[i]} == {*range(30), *range(10000, 10900)}
+
+
 def test_quality_model_learns_and_covers_long_texts(spark):
     rng = random.Random(5)
     good = [sentence(rng, 50) for _ in range(80)]
