@@ -168,6 +168,21 @@ def test_quality_rules_judge_small_and_large_hosts_alike(spark):
     assert {i for i in kept if not kept[i]} == {*range(30), *range(10000, 10900)}
 
 
+def test_quality_rules_find_long_notices_but_keep_copied_paragraphs(spark):
+    rng = random.Random(8)
+    notice, title, paragraphs = sentence(rng, 60), sentence(rng, 6), [sentence(rng, 60) for _ in range(3)]
+
+    def edited(i):
+        words = paragraphs[i % 3].split()
+        words[rng.randrange(60)] = f"edit{chr(97 + i % 26)}{chr(97 + i // 26)}"
+        return [title, *paragraphs[:i % 3], " ".join(words), *paragraphs[i % 3 + 1:]]
+
+    rows = (page_rows(0, 100, lambda i: [notice, sentence(rng, 12)]) + page_rows(1000, 100, edited)
+            + page_rows(2000, 100, lambda i: [sentence(rng, 45)]))
+    kept = {r.doc_id: r.kept for r in quality_rules.line_rules(documents(spark, rows)).collect()}
+    assert {i for i in kept if not kept[i]} == set(range(100))
+
+
 def test_quality_model_learns_and_covers_long_texts(spark):
     rng = random.Random(5)
     good = [sentence(rng, 50) for _ in range(80)]

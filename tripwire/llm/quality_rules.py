@@ -60,18 +60,16 @@ def _covered(windows: Column) -> Column:
         F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(let(places(h), total)))
 
 
-def _templates(lines: DataFrame, document_share: float, least_documents: int, longest_template: int) -> DataFrame:
+def _templates(lines: DataFrame, document_share: float, least_documents: int) -> DataFrame:
     """``(on_host, template)``: the lines that enough documents with lines of their own carry."""
     limits = lines.groupBy(F.col("host").alias("whole_host")).agg(F.greatest(
         F.lit(float(least_documents)), document_share * F.count_distinct("digest")).alias("limit"))
     # Edits take a line from some copies of a group, so half the limit already makes it a shared one.
     shared = saved(lines.groupBy("host", "hash").agg(
-        F.count_distinct("digest").alias("documents"), F.max("words").alias("words"),
-        F.min("head").alias("head"), F.min("tail").alias("tail")).where(2 * F.col("documents") > least_documents)
+        F.count_distinct("digest").alias("documents"), F.min("head").alias("head"), F.min("tail").alias("tail")).where(2 * F.col("documents") > least_documents)
         .join(limits, F.expr("host <=> whole_host")).where(2 * F.col("documents") > F.col("limit")).drop("whole_host"),
         "quality-shared-lines")
-    candidates = shared.where(F.col("words") <= longest_template).select(
-        F.col("host").alias("on_host"), F.col("hash").alias("template"), "limit")
+    candidates = shared.select(F.col("host").alias("on_host"), F.col("hash").alias("template"), "limit")
     marked = lines
     for part in ("hash", "head", "tail"):
         known = shared.select(F.col("host").alias(f"{part}_host"), F.col(part).alias(f"shared_{part}")).distinct()
@@ -87,15 +85,13 @@ def _templates(lines: DataFrame, document_share: float, least_documents: int, lo
 
 
 def line_rules(docs: DataFrame, document_share: float = 0.05, least_documents: int = 5,
-               longest_template: int = 40, least_words: int = 20,
-               least_share: float = 0.3) -> DataFrame:
+               least_words: int = 20, least_share: float = 0.3) -> DataFrame:
     """Statistics and a verdict for every row of ``docs(doc_id, text, source)``.
 
     ``base_failed``: fewer than ``least_words`` words, or over 30 per cent of the
-    words lie in repeated windows. ``template_words``: words in lines of at most
-    ``longest_template`` words that more than ``document_share`` of the source's
-    different documents carry, and more than ``least_documents``, edited copies of
-    others left out. A share gives the same mix the same verdict at every size. ``kept``: not ``base_failed``, and at least
+    words lie in repeated windows. ``template_words``: words in lines of any
+    length that more than ``document_share`` of the source's different documents
+    carry, and more than ``least_documents``, edited copies of others left out. A share gives the same mix the same verdict at every size. ``kept``: not ``base_failed``, and at least
     ``least_share`` of the words remain without template lines. ``digest`` is a
     hash of the text.
 
@@ -131,7 +127,7 @@ def line_rules(docs: DataFrame, document_share: float = 0.05, least_documents: i
 
     lines = (facts.select("doc_id", "host", "digest", F.posexplode("lines").alias("place", "line"))
              .select("doc_id", "host", "digest", "place", "line.*"))
-    templates = saved(_templates(lines, document_share, least_documents, longest_template), "quality-templates")
+    templates = saved(_templates(lines, document_share, least_documents), "quality-templates")
     # A line that a document repeats is counted once, with the words of all its places.
     found = (lines.join(templates, F.expr("host <=> on_host AND hash = template"), "left_semi")
              .groupBy("doc_id", "digest", "place").agg(F.max("words").alias("words"))
