@@ -219,6 +219,17 @@ def test_personal_data(spark):
     assert clean[1] == 'Mail <email>, <ip> or 10.0.0.999, card <card>, <phone>, token = "<secret>"' and clean[2] is None
 
 
+def test_rare_kinds_are_learned_beside_copied_passages(spark):
+    # Made-up phone numbers in copied lines, and a made-up credential.
+    lines = [f"{word} phone 0171 2345{i}78 {word}" for i, word in enumerate("ask buy cut dig eat fix get hop ink jog".split())]
+    secret = "0f3a" + "9b1c" * 9
+    text = f'The token = "{secret}" opens it'
+    docs = documents(spark, [(i, lines[i % 10]) for i in range(600)] + [(1000, text)])
+    model = personal_data.train_classifier(personal_data._candidates_of(docs), sample=50)
+    start = text.index(secret)
+    assert model.accepts(personal_data.features(text, (start, 4, start + len(secret))))
+
+
 def test_licenses(spark):
     model = licenses.train_model()
     assert all([f for _, f, _ in model.find(f"x\n{n}")] == [family] for family, ns in licenses.NOTICES.items() for n in ns)

@@ -172,12 +172,14 @@ class SpanClassifier:
     weights: np.ndarray
 
     @classmethod
-    def train(cls, rows: list[list[int]], wanted: list[float], passes: int = 20, rate: float = 0.3) -> SpanClassifier:
-        weights = np.zeros(FEATURES)
+    def train(cls, rows: list[list[int]], wanted: list[float], counts: list[int], passes: int = 20,
+              rate: float = 0.3) -> SpanClassifier:
+        """Learns from distinct rows; copies add to a row's step by their logarithm, which keeps steps stable."""
+        weights, steps = np.zeros(FEATURES), rate * (1 + np.log(counts))
         for _ in range(passes):
-            for f, y in zip(rows, wanted):
+            for f, y, step in zip(rows, wanted, steps):
                 error = y - 1 / (1 + np.exp(-np.clip(weights[f].sum(), -30, 30)))
-                np.add.at(weights, f, rate * error / len(f))
+                np.add.at(weights, f, step * error / len(f))
         return cls(weights)
 
     def accepts(self, found: list[int]) -> bool:
@@ -206,15 +208,20 @@ def _candidates_of(docs: DataFrame) -> DataFrame:
 def train_classifier(seen: DataFrame, sample: int = 5000) -> SpanClassifier:
     """A classifier for the candidates in ``seen``, learned from the labelers' votes alone.
 
-    Vote patterns are counted over all candidates; the classifier learns from
-    ``sample`` of them at most, those with the smallest hashes.
+    Vote patterns are counted over all candidates. Equal candidates are one row
+    with a count, and the classifier learns from at most ``sample`` rows of each
+    kind, those with the smallest hashes. So neither copied passages nor frequent
+    kinds crowd out a rare kind.
     """
     open_spans = seen.select(F.explode("found").alias("s")).where("s.votes IS NOT NULL").select("s.*")
     counts = {(r.kind, r.votes): r["count"] for r in open_spans.groupBy("kind", "votes").count().collect()}
     likely = vote_probabilities(counts)
     columns = ["kind", "votes", "features"]
-    learn = open_spans.select(*columns).orderBy(F.xxhash64(*columns), *columns).limit(sample).collect()
-    return SpanClassifier.train([r.features for r in learn], [likely[r.kind, r.votes] for r in learn])
+    distinct = saved(open_spans.groupBy(*columns).agg(F.count("*").alias("copies")), "personal-candidates")
+    learn = [r for kind in sorted({k for k, _ in counts}) for r in distinct.where(F.col("kind") == kind)
+             .orderBy(F.xxhash64(*columns), *columns).limit(sample).collect()]
+    return SpanClassifier.train([r.features for r in learn], [likely[r.kind, r.votes] for r in learn],
+                                [r.copies for r in learn])
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
