@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwire.llm.components import connected_components
@@ -68,7 +68,7 @@ def joined_sets(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         lambda batches: _sets(batches, width), "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "join-sets")
 
     lists = saved(_low_lists(sets), "join-lists")
-    links = saved(_confirmed(_leaders(lists), sets, percent), "join-links")
+    links = saved(_confirmed(_leaders(lists, percent), sets, percent), "join-links")
     found = connected_components(links)
     still = _open(sets, lists, found, percent)
     more = _confirmed(_indexed_pairs(still, percent), sets, percent)
@@ -105,20 +105,36 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
 
 
 def _low_lists(sets: DataFrame) -> DataFrame:
-    """``(posting, doc_id, n)``: the low shingles that several of the sets hold."""
-    posts = sets.select("doc_id", F.explode(F.filter(
-        "shingles", lambda s: (s >= 0) & (s < F.lit(int(_LOW))))).alias("posting"))
+    """``(posting, doc_id, size, low, n)``: the low shingles that several sets hold; ``low`` is the set's number of them."""
+    low = F.filter("shingles", lambda s: (s >= 0) & (s < F.lit(int(_LOW))))
+    posts = sets.select("doc_id", F.size("shingles").alias("size"), F.size(low).alias("low"), F.explode(low).alias("posting"))
     shared = posts.groupBy("posting").agg(F.count("*").alias("n")).where("n > 1")
     return posts.join(shared, "posting")
 
 
-def _leaders(lists: DataFrame) -> DataFrame:
-    """Each set with the one that leads most of its lists; the leader of a list has the most company elsewhere."""
-    weights = lists.groupBy("doc_id").agg(F.sum("n").alias("weight"))
-    top = (lists.join(weights, "doc_id").groupBy("posting")
-           .agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("minus_id"))).alias("top"))
-           .select("posting", (-F.col("top.minus_id")).alias("leader")))
-    led = lists.join(top, "posting").where("doc_id <> leader").groupBy("doc_id", "leader").agg(F.count("*").alias("n"))
+def _leaders(lists: DataFrame, percent: int) -> DataFrame:
+    """Each set with the one that leads most of its lists.
+
+    A list has a leader for each range of sizes: of the sets that consist, as nearly as
+    any, of shingles at least about as common as the list's own, the one with the most
+    company in such lists. Among edited copies, that is the one they were made from.
+    """
+    lists = lists.withColumn("class", F.floor(F.log2("n")).cast("int"))
+    upwards = Window.partitionBy("doc_id").orderBy(F.desc("class"))
+    # The next class down counts too, so that lists near a border have the same leader.
+    below = F.when(F.lead("class").over(upwards) == F.col("class") - 1, F.lead("own").over(upwards))
+    shares = (lists.groupBy("doc_id", "low", "class").agg(F.struct(F.count("*").alias("k"), F.sum("n").alias("n")).alias("own"))
+              .withColumn("held", F.sum("own.k").over(upwards)).withColumn("below", below)
+              .select("doc_id", "class", ((F.col("held") + F.coalesce("below.k", F.lit(0))) / F.col("low")).alias("share"),
+                      (F.col("own.n") + F.coalesce("below.n", F.lit(0))).alias("company")))
+    # Two overlapping divisions into ranges, so that similar sizes share at least one.
+    step = F.log("size") / -float(np.log(percent / 100 - 0.01))
+    ranged = lists.withColumn("range", F.explode(F.array(F.floor(step) * 2, F.floor(step + 0.5) * 2 + 1)))
+    top = (ranged.join(shares, ["doc_id", "class"]).groupBy("posting", "range")
+           .agg(F.max(F.struct("share", "company", (-F.col("size")).alias("small"), (-F.col("doc_id")).alias("minus_id"))).alias("top"))
+           .select("posting", "range", (-F.col("top.minus_id")).alias("leader")))
+    led = (ranged.join(top, ["posting", "range"]).where("doc_id <> leader")
+           .groupBy("doc_id", "leader").agg(F.count("*").alias("n")))
     return (led.groupBy("doc_id").agg(F.max(F.struct("n", "leader")).alias("best"))
             .select(F.col("doc_id").alias("a"), F.col("best.leader").alias("b")))
 
