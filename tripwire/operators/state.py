@@ -254,3 +254,54 @@ def previous_event(events: DataFrame, keys: list[str], time_col: str, tie_cols:
     for c in carry:
         out = out.withColumn(prefix + c, F.col("_p")[c])
     return out.drop(*[c for c in out.columns if c.startswith("_")])
+
+
+def previous_events(events: DataFrame, keys: list[str], time_col: str, tie_cols: list[str], carry: list[str],
+                    limit: int, gap_ms: int, chunk_ms: int | None = None, prefix: str = "a_") -> DataFrame:
+    """Pair each row with each of the ``limit - 1`` rows before it in its episode.
+
+    One row per pair, with ``prefix``-named copies of the earlier row's ``carry``
+    columns; a row that is the first of its episode gives none. Only the last
+    ``limit - 1`` records of a time chunk are carried on to later ones.
+    """
+    if limit < 2:
+        raise ValueError("a pair needs a limit of at least 2")
+    ep, part, _ = _chunked(events, keys, time_col, tie_cols, gap_ms, chunk_ms)
+    in_chunk = Window.partitionBy(*part).orderBy(*_order(time_col, tie_cols))
+    record = F.struct(*[F.col(c) for c in carry])
+    rows = (ep.withColumn("_c_list", F.collect_list(record).over(in_chunk.rowsBetween(1 - limit, -1)))
+            .withColumn("_c_tail", F.collect_list(record).over(in_chunk.rowsBetween(2 - limit, 0)))
+            .withColumn("_c_next", F.lead(F.lit(1)).over(in_chunk)))
+    by_chunk = Window.partitionBy(*keys, "episode").orderBy("_chunk")
+    # Every chunk has a record at least, so that as many chunks hold enough of them.
+    before = F.flatten(F.collect_list("_c_tail").over(by_chunk.rowsBetween(1 - limit, -1)))
+    carried = rows.where("_c_next IS NULL").select(*part, _last_n(before, limit - 1).alias("_before"))
+    held = _last_n(F.concat("_before", "_c_list"), limit - 1)
+    out = rows.join(carried, part).withColumn("_p", F.explode(held))
+    for c in carry:
+        out = out.withColumn(prefix + c, F.col("_p")[c])
+    return out.drop(*[c for c in out.columns if c.startswith("_")])
+
+
+def greatest_before(rows: DataFrame, time_col: str, value_col: str,
+                    widths_ms: tuple[int, ...] = (600_000, 86_400_000)) -> DataFrame:
+    """For each distinct ``time_col``, the greatest ``value_col`` of all rows with an earlier time, as ``before``.
+
+    The maximum is carried over the times of each ten minutes, then over the ten
+    minutes of each day, then over the days, so that no task scans more than one such
+    stretch. ``before`` is null for the first time.
+    """
+    at = rows.groupBy(F.col(time_col)).agg(F.max(value_col).alias("_v")).withColumn("_at", F.unix_micros(time_col))
+    level, levels = at.select("_at", "_v"), []
+    for width in (*widths_ms, None):
+        stretch = F.lit(0) if width is None else F.floor(F.col("_at") / (width * 1000)) * (width * 1000)
+        level = level.withColumn("_in", stretch.cast("bigint"))
+        earlier = Window.partitionBy("_in").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+        levels.append(level.select("_at", "_in", F.max("_v").over(earlier).alias("_b")))
+        level = level.groupBy("_in").agg(F.max("_v").alias("_v")).withColumnRenamed("_in", "_at")
+    found = levels.pop()
+    while levels:
+        wider = found.select(F.col("_at").alias("_in"), F.col("_b").alias("_w"))
+        lower = levels.pop()
+        found = lower.join(wider, "_in").select("_at", F.greatest("_b", "_w").alias("_b"))
+    return found.select(F.timestamp_micros("_at").alias(time_col), F.col("_b").alias("before"))

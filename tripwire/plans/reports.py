@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwire.operators import windows as W
+from tripwire.operators.state import greatest_before
 from tripwire.plans import inputs
 from tripwire.sources import activity, clicks, topics
 
@@ -144,29 +145,21 @@ def order_amount_quantiles_hourly(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def lateness(rows: DataFrame, source: str, event_col: str, arrival_col: str,
-             delay_ms: int = 600_000, chunk_ms: int = 60_000) -> DataFrame:
+             delay_ms: int = 600_000, chunk_ms: int = 10_000) -> DataFrame:
     """Per arrival hour: rows, rows behind a watermark of ``delay_ms`` and the
     largest lag of a late row in whole seconds.
 
     A row is late when its event time is more than the delay before the
-    greatest event time among rows that arrived strictly earlier. That running
-    maximum is a two-level scan over arrival-time chunks: per-chunk maxima
-    with a prefix maximum over chunks, plus a range window inside each chunk.
+    greatest event time among rows that arrived strictly earlier: in the same
+    chunk of arrival times, or in any chunk before.
     """
     r = rows.select(F.col(event_col).alias("t"), F.col(arrival_col).alias("a")) \
         .where(F.col("t").isNotNull() & F.col("a").isNotNull())
-    r = r.withColumn("_chunk", F.floor(F.unix_micros("a") / F.lit(chunk_ms * 1000)).cast("bigint")) \
-        .withColumn("_a_us", F.unix_micros("a"))
-    earlier_in_chunk = (Window.partitionBy("_chunk").orderBy("_a_us")
-                        .rangeBetween(Window.unboundedPreceding, -1))
-    r = r.withColumn("_in", F.max("t").over(earlier_in_chunk))
-    chunks = r.groupBy("_chunk").agg(F.max("t").alias("_cmax"))
-    prefix = chunks.select("_chunk", F.max("_cmax").over(
-        Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
-    r = r.join(prefix, "_chunk")
-    seen = F.greatest("_in", "_before")
-    lag_us = F.unix_micros(seen) - F.unix_micros("t")
-    late = seen.isNotNull() & (lag_us > F.lit(delay_ms * 1000))
+    r = r.withColumn("chunk", W.floor_time(F.col("a"), chunk_ms))
+    in_chunk = Window.partitionBy("chunk").orderBy(F.unix_micros("a")).rangeBetween(Window.unboundedPreceding, -1)
+    r = r.withColumn("in_chunk", F.max("t").over(in_chunk)).join(greatest_before(r, "chunk", "t"), "chunk")
+    lag_us = F.unix_micros(F.greatest("in_chunk", "before")) - F.unix_micros("t")
+    late = F.coalesce(lag_us > F.lit(delay_ms * 1000), F.lit(False))
     return (r.groupBy(F.date_trunc("hour", "a").alias("arrival_hour"))
             .agg(F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"),
                  F.coalesce(F.max(F.when(late, F.floor(lag_us / 1_000_000))), F.lit(0))

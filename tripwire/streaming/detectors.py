@@ -4,7 +4,9 @@ The ``*_stream`` functions turn a stream of records into a stream of results
 and work on any source: a Kafka subscription (``topics.stream_topics``) or
 files of landed records. The functions taking ``(spark, tables_dir)`` replay
 a landed table as a stream, run it to the end of its input through
-checkpointed Parquet sinks, and return what the sink holds.
+checkpointed Parquet sinks, and return what the sink holds. With a ``folder``,
+a run goes on where the one before it on that folder stopped; ``last=False``
+leaves its windows open for the next one.
 """
 
 from __future__ import annotations
@@ -17,32 +19,44 @@ from tripwire.plans import inputs, rules
 from tripwire.plans.windows import FIVE_MINUTES_MS, HALF_HOUR_MS
 from tripwire.sources import activity as activity_source
 from tripwire.sources import clicks, topics
+from tripwire.sources.followed import follow_table
 from tripwire.streaming.runner import StreamRun, real_events, table_stream
 
 TEN_MINUTES = "10 minutes"
 
 
-def order_bursts_stream(records: DataFrame, run: StreamRun | None = None,
-                        min_orders: int = 3, delay: str = TEN_MINUTES) -> DataFrame:
-    """Users with ``min_orders`` distinct orders in a 30-minute window sliding
-    by 5 minutes, emitted once when the watermark passes the window."""
-    orders = topics.decode_orders(records).rows.select("user_id", "order_id", "order_time")
+def order_windows(orders: DataFrame, run: StreamRun | None = None,
+                  min_orders: int = 3, delay: str = TEN_MINUTES) -> DataFrame:
+    """Closed half-hour windows ``w`` that slide by 5 minutes and hold at least
+    ``min_orders`` distinct orders of a user."""
+    orders = orders.select("user_id", "order_id", "order_time")
     if run is not None:
         orders = run.with_end_marker(orders, "order_time")
     live = orders.withWatermark("order_time", delay).where(real_events("order_time"))
     w = W.window_of(F.col("order_time"), HALF_HOUR_MS, FIVE_MINUTES_MS)
-    counts = (live.groupBy("user_id", w.alias("w"))
-              .agg(F.size(F.collect_set("order_id")).cast("bigint").alias("order_count")))
-    return (counts.where(F.col("order_count") >= min_orders)
+    return (live.groupBy("user_id", w.alias("w"))
+            .agg(F.size(F.collect_set("order_id")).cast("bigint").alias("order_count"))
+            .where(F.col("order_count") >= min_orders))
+
+
+def order_bursts_stream(records: DataFrame, run: StreamRun | None = None,
+                        min_orders: int = 3, delay: str = TEN_MINUTES) -> DataFrame:
+    """Users with ``min_orders`` distinct orders in a 30-minute window sliding
+    by 5 minutes, emitted once when the watermark passes the window."""
+    return (order_windows(topics.decode_orders(records).rows, run, min_orders, delay)
             .select("user_id", F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("detection_time"), "order_count"))
 
 
-def stream_order_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Order bursts over the order topic read as a stream (10-minute watermark)."""
-    run = StreamRun(spark, "stream_order_bursts")
-    records = table_stream(spark, tables_dir, inputs.ORDER_RECORDS)
-    return run.drain(order_bursts_stream(records, run), "bursts")
+def stream_order_bursts(spark: SparkSession, tables_dir: str, folder: str | None = None, last: bool = True,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """Order bursts over the order topic read as a stream (10-minute watermark).
+
+    A run with ``last=False`` leaves windows open; the next one on its ``folder`` goes on from there.
+    """
+    run = StreamRun(spark, "stream_order_bursts", folder)
+    records = table_stream(spark, tables_dir, inputs.ORDER_RECORDS, files_per_batch)
+    return run.advance(order_bursts_stream(records, run), "bursts", last)
 
 
 def deduped_orders_stream(records: DataFrame, delay: str = TEN_MINUTES) -> DataFrame:
@@ -52,10 +66,11 @@ def deduped_orders_stream(records: DataFrame, delay: str = TEN_MINUTES) -> DataF
     return orders.withWatermark("order_time", delay).dropDuplicatesWithinWatermark(["order_id"])
 
 
-def stream_dedupe_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_dedupe_orders(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                         files_per_batch: int | None = None) -> DataFrame:
     """Redelivered orders dropped from the order stream with watermark-bounded state."""
-    run = StreamRun(spark, "stream_dedupe_orders")
-    records = table_stream(spark, tables_dir, inputs.ORDER_RECORDS)
+    run = StreamRun(spark, "stream_dedupe_orders", folder)
+    records = table_stream(spark, tables_dir, inputs.ORDER_RECORDS, files_per_batch)
     return run.run_once(deduped_orders_stream(records), "orders")
 
 
@@ -72,11 +87,12 @@ def click_counts_stream(lines: DataFrame, run: StreamRun | None = None,
                     F.col("w.end").alias("window_end"), "event_count"))
 
 
-def stream_click_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_click_counts(spark: SparkSession, tables_dir: str, folder: str | None = None, last: bool = True,
+                        files_per_batch: int | None = None) -> DataFrame:
     """Click events per action in 5-minute tumbling windows, as a stream."""
-    run = StreamRun(spark, "stream_click_counts")
-    lines = table_stream(spark, tables_dir, inputs.CLICK_LINES)
-    return run.drain(click_counts_stream(lines, run), "counts")
+    run = StreamRun(spark, "stream_click_counts", folder)
+    lines = table_stream(spark, tables_dir, inputs.CLICK_LINES, files_per_batch)
+    return run.advance(click_counts_stream(lines, run), "counts", last)
 
 
 def click_sessions_stream(lines: DataFrame, run: StreamRun | None = None,
@@ -96,11 +112,12 @@ def click_sessions_stream(lines: DataFrame, run: StreamRun | None = None,
                     F.col("s.end").alias("session_end"), "user_id", "events", "clicks"))
 
 
-def stream_click_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_click_sessions(spark: SparkSession, tables_dir: str, folder: str | None = None, last: bool = True,
+                          files_per_batch: int | None = None) -> DataFrame:
     """Click sessions computed over the click lines read as a stream."""
-    run = StreamRun(spark, "stream_click_sessions")
-    lines = table_stream(spark, tables_dir, inputs.CLICK_LINES)
-    return run.drain(click_sessions_stream(lines, run), "sessions")
+    run = StreamRun(spark, "stream_click_sessions", folder)
+    lines = table_stream(spark, tables_dir, inputs.CLICK_LINES, files_per_batch)
+    return run.advance(click_sessions_stream(lines, run), "sessions", last)
 
 
 def rule_table_stream(lines: DataFrame, rule_rows: DataFrame, delay_ms: int,
@@ -126,13 +143,14 @@ def rule_table_stream(lines: DataFrame, rule_rows: DataFrame, delay_ms: int,
                     .alias("window_end"), "event_count"))
 
 
-def stream_rule_table_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_rule_table_eval(spark: SparkSession, tables_dir: str, folder: str | None = None, last: bool = True,
+                           files_per_batch: int | None = None) -> DataFrame:
     """The active rule table evaluated continuously over the click stream."""
     rule_rows = rules.active_window_rules(inputs.read_rule_docs(spark, tables_dir), "click_lines")
     bound = rule_rows.agg(F.max(F.col("watermark_ms") + F.col("size_ms"))).first()[0] or 0
-    run = StreamRun(spark, "stream_rule_table_eval")
-    lines = table_stream(spark, tables_dir, inputs.CLICK_LINES)
-    return run.drain(rule_table_stream(lines, rule_rows, bound, run), "rule_windows")
+    run = StreamRun(spark, "stream_rule_table_eval", folder)
+    lines = table_stream(spark, tables_dir, inputs.CLICK_LINES, files_per_batch)
+    return run.advance(rule_table_stream(lines, rule_rows, bound, run), "rule_windows", last)
 
 
 def window_ips_stream(records: DataFrame, run: StreamRun | None = None,
@@ -150,16 +168,17 @@ def window_ips_stream(records: DataFrame, run: StreamRun | None = None,
                     F.col("w.end").alias("window_end"), "ips"))
 
 
-def stream_detector_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_detector_join(spark: SparkSession, tables_dir: str, folder: str | None = None, last: bool = True,
+                         files_per_batch: int | None = None) -> DataFrame:
     """Order bursts and per-window login addresses, each a windowed stream,
     joined on user and window; pairs with two or more addresses."""
-    run = StreamRun(spark, "stream_detector_join")
-    b = order_bursts_stream(table_stream(spark, tables_dir, inputs.ORDER_RECORDS), run)
-    ips = window_ips_stream(table_stream(spark, tables_dir, inputs.LOGIN_RECORDS), run)
+    run = StreamRun(spark, "stream_detector_join", folder)
+    b = order_bursts_stream(table_stream(spark, tables_dir, inputs.ORDER_RECORDS, files_per_batch), run)
+    ips = window_ips_stream(table_stream(spark, tables_dir, inputs.LOGIN_RECORDS, files_per_batch), run)
     joined = b.join(ips, ["user_id", "window_start"])
     out = (joined.withColumn("ip_count", F.size("ips")).where(F.col("ip_count") >= 2)
            .select("user_id", "window_start", "detection_time", "order_count", "ip_count", "ips"))
-    return run.drain(out, "bursts_with_ips")
+    return run.advance(out, "bursts_with_ips", last)
 
 
 def land_orders(records: DataFrame, run: StreamRun) -> tuple[DataFrame, DataFrame]:
@@ -168,11 +187,12 @@ def land_orders(records: DataFrame, run: StreamRun) -> tuple[DataFrame, DataFram
     return decoded.rows.withColumn("order_date", F.to_date("order_time")), decoded.rejects
 
 
-def order_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_landing(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                  files_per_batch: int | None = None) -> DataFrame:
     """Land the order topic as Parquet partitioned by order date, each record
     exactly once across restarts; undecodable records go to a quarantine."""
-    run = StreamRun(spark, "order_landing")
-    rows, rejects = land_orders(table_stream(spark, tables_dir, inputs.ORDER_RECORDS), run)
+    run = StreamRun(spark, "order_landing", folder)
+    rows, rejects = land_orders(table_stream(spark, tables_dir, inputs.ORDER_RECORDS, files_per_batch), run)
     q1 = run.start(rows, "orders", partition_by=["order_date"])
     q2 = run.start(rejects, "quarantine")
     q1.awaitTermination()
@@ -180,11 +200,12 @@ def order_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.table("orders").select(*topics.ORDER_COLUMNS, "order_date")
 
 
-def click_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+def click_landing(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                  files_per_batch: int | None = None) -> DataFrame:
     """Land click lines as typed Parquet partitioned by event date, each line
     exactly once across restarts; unparsable lines go to a quarantine."""
-    run = StreamRun(spark, "click_landing")
-    parsed = clicks.parse_click_lines(table_stream(spark, tables_dir, inputs.CLICK_LINES))
+    run = StreamRun(spark, "click_landing", folder)
+    parsed = clicks.parse_click_lines(table_stream(spark, tables_dir, inputs.CLICK_LINES, files_per_batch))
     q1 = run.start(parsed.rows.withColumn("event_date", F.to_date("event_time")), "clicks",
                    partition_by=["event_date"])
     q2 = run.start(parsed.rejects, "quarantine")
@@ -238,9 +259,13 @@ def publish_to_jdbc(url: str, table: str, options: dict[str, str] | None = None,
     return publish
 
 
-def stream_abnormal_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Abnormal activity detected over the activity table read as a stream,
-    appended once per window to the ``abnormal_behavior`` table."""
-    run = StreamRun(spark, "stream_abnormal_activity")
-    rows = table_stream(spark, tables_dir, inputs.ACTIVITY_ROWS)
-    return run.drain(abnormal_activity_stream(rows, run), "abnormal_behavior")
+def stream_abnormal_activity(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                             last: bool = True) -> DataFrame:
+    """Abnormal activity detected over the growing activity table, followed by its row id,
+    and appended once per window to the table ``abnormal_behavior`` of the run.
+
+    A later run on the same ``folder`` reads only the rows added since.
+    """
+    run = StreamRun(spark, "stream_abnormal_activity", folder)
+    rows = follow_table(spark, f"{tables_dir.rstrip('/')}/{inputs.ACTIVITY_ROWS}.parquet", "row_id")
+    return run.advance(abnormal_activity_stream(rows, run), "abnormal_behavior", last)
