@@ -1,7 +1,8 @@
 """Best-fit packing of documents into training sequences of a fixed length.
 
-Each input partition packs its own pieces with best fit, longest first, and
-emits nearly full sequences at once. Underfull ones then travel as single items
+Pieces are dealt by a hash, so that every partition gets all lengths, however the
+documents are ordered; only ids and lengths move. Each partition packs its pieces
+with best fit, longest first, and emits nearly full sequences at once. Underfull ones then travel as single items
 up a tree: each node packs what its children left by best fit again. After best
 fit, at most one sequence of a node is half empty or more, since two would have
 been merged. So a parent can merge no more sequences than it has children, and
@@ -88,23 +89,30 @@ def pack_documents(docs: DataFrame, tokenize: Callable[[], Callable], capacity:
     Repeated rows and null ids are packed like any other row; an empty table
     gives an empty result, and other columns are ignored.
     """
-    def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        encode, found = tokenize(), []
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encode = tokenize()
         for batch in batches:
+            found = []
             for doc_id, ids in zip(batch["doc_id"], encode(batch["text"])):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 none = pd.isna(doc_id)
                 found += [(0 if none else int(doc_id), none, k, k * capacity, len(part), zlib.crc32(part))
                           for k in range(-(-len(ids) // capacity))
                           for part in [ids[k * capacity:(k + 1) * capacity]]]
-        items = np.array(found, _ITEM)
+            yield pd.DataFrame(np.array(found, _ITEM))
+
+    def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyspark import TaskContext
+
+        found = [np.rec.fromarrays([b[name].to_numpy() for name in _ITEM.names], dtype=_ITEM) for b in batches]
+        items = np.concatenate(found).view(np.ndarray) if found else np.array([], _ITEM)
         if len(items):
+            items.sort(order=["length", "doc_id", "piece"])
             yield _packed(TaskContext.get().partitionId(), items["length"].tolist(),
                           np.split(items, len(items))[:len(items)], capacity, False)
 
-    level = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(first, _PACKED), "packing")
+    pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, f"{_PIECE}, no_id boolean")
+    level = saved(pieces.repartition("doc_id", "piece", "ids_crc32").mapInPandas(first, _PACKED), "packing")
     result = level.where("done")
     nodes = (level.agg(F.max("node")).first()[0] or 0) + 1
     while nodes > 0:

@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 #: Words that a worker remembers, and words that are looked up together.
@@ -24,6 +25,22 @@ def tokenizer_folder(folder: str | None = None) -> str:
     return folder or os.environ["TOKENIZER_DIR"]
 
 
+def _stem_encoder(tokenizer: Tokenizer) -> tiktoken.Encoding:
+    """The tokenizer's vocabulary for lower-case words that each end with a space.
+
+    The space stands for the end of a word, which is part of its last token. Ids rise
+    in the order of merges, so that they serve as ranks, and this encoder is several
+    times as fast.
+    """
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    special = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
+    ranks = {bytes(byte_of[c] for c in token.removesuffix("</w>")) + b" " * token.endswith("</w>"): i
+             for token, i in tokenizer.get_vocab().items() if token not in special}
+    return tiktoken.Encoding("stems", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+
+
 class WordTokenizer:
     """Ids of a lower-casing tokenizer that drops white space, so that words are independent.
 
@@ -36,6 +53,7 @@ class WordTokenizer:
         self._encode = tokenizer.encode_batch_fast
         self._ends = np.zeros(tokenizer.get_vocab_size(), bool)
         self._ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self._encode_stems = _stem_encoder(tokenizer).encode_to_numpy
         self._ids: dict[str, bytes] = {}
 
     def __call__(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
@@ -74,7 +92,7 @@ class WordTokenizer:
         for word, found in zip(other, self._encode(other, add_special_tokens=False)):
             ids_of[word] = np.array(found.ids, "<u4").tobytes()
         if stems := list(set(lows) - ids_of.keys()):
-            ids = np.array(self._encode([" ".join(stems)], add_special_tokens=False)[0].ids, "<u4")
+            ids = self._encode_stems(" ".join(stems) + " ", disallowed_special=()).astype("<u4")
             raw, ends = ids.tobytes(), (4 * (np.flatnonzero(self._ends[ids]) + 1)).tolist()
             start = 0
             for stem, end in zip(stems, ends):
