@@ -106,18 +106,19 @@ class LicenseModel:
         return e / e.sum()
 
     def find(self, text: str | None) -> list[tuple[int, str, float]]:
-        """(paragraph, family, probability) of each notice; paragraphs are lines, from 0."""
+        """(paragraph, family, probability) of each family named in a paragraph; paragraphs are lines, from 0."""
         if not text or not _has_stem(text):
             return []
         found = []
         for place, paragraph in enumerate(text.split("\n")):
             if _has_stem(paragraph):
-                # A notice inside a long paragraph is judged by the sentences around it.
-                words = _words(paragraph)
-                for part in _parts(paragraph) if len(words) > 40 else [words]:
+                # A notice may be one sentence among others, or be written over several of them.
+                named = set()
+                for part in [*_parts(paragraph), _words(paragraph)]:
                     p = self.probabilities(_features(part))
                     family = self.families[int(p.argmax())]
-                    if family != NONE and template_overlap(part, family) >= LEAST_OVERLAP:
+                    if family != NONE and family not in named and template_overlap(part, family) >= LEAST_OVERLAP:
+                        named.add(family)
                         found.append((place, family, float(p.max())))
         return found
 
