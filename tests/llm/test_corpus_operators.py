@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -183,6 +184,38 @@ def test_quality_rules_find_long_notices_but_keep_copied_paragraphs(spark):
     assert {i for i in kept if not kept[i]} == set(range(100))
 
 
+def test_quality_rules_keep_tables_of_numbers_and_drop_pages_of_menu_lines_alone(spark):
+    rng = random.Random(9)
+    title, menu = sentence(rng, 5), [sentence(rng, 6) for _ in range(20)]
+    numbers = lambda: " ".join(str(rng.randrange(10000)) for _ in range(6))
+    for size in (100, 1000):
+        rows = (page_rows(0, size, lambda i: [title, *(numbers() for _ in range(6))])
+                + page_rows(10000, size, lambda i: rng.sample(menu, 6))
+                + page_rows(20000, size, lambda i: [menu[k] for k in sorted(rng.sample(range(20), 6))]))
+        docs = documents(spark, rows).withColumn("rejected_id", F.lit(1))
+        left = {r.doc_id for r in quality_rules.without_rejected(docs).collect()}
+        assert left == set(range(size))
+
+
+def test_quality_statistics_equal_a_plain_count(spark):
+    rng = random.Random(10)
+    parts = ["a", "b", "c d", "#x|", "$", "\n", " \n", "\t", "\x0b", "\x85", "é漢", "a b c d e f g h "]
+    texts = ["".join(rng.choice(parts) + rng.choice(("", " ", "\n")) for _ in range(rng.randrange(60))) for _ in range(400)]
+
+    def plain(text):
+        words = WORD.findall(text)
+        windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
+        seen = Counter(windows)
+        inside = {k for i, w in enumerate(windows) if seen[w] > 1 for k in range(i, i + 8)}
+        lines = [line for line in text.split("\n") if WORD.search(line)]
+        return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)),
+                len(inside), len(words) < 20 or 100 * len(inside) > 30 * len(words))
+
+    found = quality_rules.line_rules(documents(spark, enumerate(texts))).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed").collect()
+    assert {r[0]: tuple(r[1:]) for r in found} == {i: plain(t) for i, t in enumerate(texts)}
+
+
 def test_quality_model_learns_and_covers_long_texts(spark):
     rng = random.Random(5)
     good = [sentence(rng, 50) for _ in range(80)]

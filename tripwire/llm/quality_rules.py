@@ -6,10 +6,11 @@ the distinct documents of every normalised line. A document of which little is
 left without them is rejected.
 
 A line also recurs because whole documents were copied, which is the business of
-deduplication: it keeps one of them. So exact copies count once, and edited ones
-not at all. They are told by what surrounds the line: a template stands among
-lines that only its document has, while an edited copy has only shared lines and
-slightly changed ones, which still begin or end like a shared line.
+deduplication: it keeps one of them. So exact copies count once. A document with
+lines that only it has is no copy, and counts. One without any may be an edited
+copy or a page made of templates alone. Copies keep the order of their lines, so
+that the same line follows the same one in nearly all of them; in pages put
+together from templates many different lines follow, and then they count too.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ WINDOW = 8
 END_WORDS = 4
 #: Documents with a smaller share of words in lines of their own are copies of others.
 OWN_SHARE = 0.1
+#: Documents without lines of their own count if they go on in at least this many ways, weighted by frequency.
+ORDERS = 10
 
 
 def _words(text: Column) -> Column:
@@ -61,7 +64,7 @@ def _covered(windows: Column) -> Column:
 
 
 def _templates(lines: DataFrame, document_share: float, least_documents: int) -> DataFrame:
-    """``(on_host, template)``: the lines that enough documents with lines of their own carry."""
+    """``(on_host, template)``: the lines that enough documents carry, copies of others left out."""
     limits = lines.groupBy(F.col("host").alias("whole_host")).agg(F.greatest(
         F.lit(float(least_documents)), document_share * F.count_distinct("digest")).alias("limit"))
     # Edits take a line from some copies of a group, so half the limit already makes it a shared one.
@@ -75,11 +78,20 @@ def _templates(lines: DataFrame, document_share: float, least_documents: int) ->
         known = shared.select(F.col("host").alias(f"{part}_host"), F.col(part).alias(f"shared_{part}")).distinct()
         marked = marked.join(known, F.expr(f"host <=> {part}_host AND {part} = shared_{part}"), "left")
     own = F.when(F.coalesce("shared_hash", "shared_head", "shared_tail").isNull(), F.col("words")).otherwise(0)
+    # The shared line with the smallest hash and how the next line begins: alike in edited copies.
+    order = F.min(F.when(F.col("shared_hash").isNotNull(), F.struct("shared_hash", "after")))
     return (marked.groupBy("host", "digest")
-            .agg(F.sum(own).alias("own"), F.sum("words").alias("words"), F.collect_set("shared_hash").alias("shared"))
-            .where(F.col("own") >= OWN_SHARE * F.col("words"))
-            .select("host", F.explode("shared").alias("hash"))
-            .groupBy("host", "hash").agg(F.count("*").alias("carriers"))
+            .agg(F.sum(own).alias("own"), F.sum("words").alias("words"), F.collect_set("shared_hash").alias("shared"),
+                 F.xxhash64(order).alias("order"))
+            .select("host", F.when(F.col("own") < OWN_SHARE * F.col("words"), F.col("order")).alias("order"),
+                    F.explode("shared").alias("hash"))
+            .groupBy("host", "hash", "order").agg(F.count("*").alias("n"))
+            .groupBy("host", "hash").agg(
+                F.sum(F.expr("IF(order IS NULL, n, 0)")).alias("carriers"),
+                F.sum(F.expr("IF(order IS NULL, 0, n)")).alias("others"),
+                F.sum(F.expr("IF(order IS NULL, 0D, double(n) * n)")).alias("squares"))
+            .withColumn("carriers", F.expr(
+                f"carriers + IF(double(others) * others >= {ORDERS} * squares, others, 0)"))
             .join(candidates, F.expr("host <=> on_host AND hash = template"))
             .where(F.col("carriers") > F.col("limit")).select("on_host", "template"))
 
@@ -91,11 +103,12 @@ def line_rules(docs: DataFrame, document_share: float = 0.05, least_documents: i
     ``base_failed``: fewer than ``least_words`` words, or over 30 per cent of the
     words lie in repeated windows. ``template_words``: words in lines of any
     length that more than ``document_share`` of the source's different documents
-    carry, and more than ``least_documents``, edited copies of others left out. A share gives the same mix the same verdict at every size. ``kept``: not ``base_failed``, and at least
-    ``least_share`` of the words remain without template lines. ``digest`` is a
-    hash of the text.
+    carry, and more than ``least_documents``, edited copies of others left out.
+    A share gives the same mix the same verdict at every size. ``kept``: not
+    ``base_failed``, and at least ``least_share`` of the words remain without
+    template lines. ``digest`` is a hash of the text.
 
-    Lines are compared in lower case by their letters alone. Words end at ASCII
+    Lines are compared in lower case by their letters and digits. Words end at ASCII
     white space. A null text has no words and fails; a null source is a host of
     its own; repeated rows are judged alike, and a null doc_id like any other.
     An empty table gives an empty result, and other columns are ignored.
@@ -106,7 +119,7 @@ def line_rules(docs: DataFrame, document_share: float = 0.05, least_documents: i
         "lines": F.filter(F.split("text", "\n"), lambda x: x.rlike(f"[^{_SPACE}]"))})
 
     def line(x: Column) -> Column:
-        return F.struct(F.split(F.trim(F.regexp_replace(F.lower(x), r"\P{L}+", " ")), " ").alias("letters"),
+        return F.struct(F.split(F.trim(F.regexp_replace(F.lower(x), r"[^\p{L}\p{N}]+", " ")), " ").alias("letters"),
                         F.size(_words(x)).alias("words"))
 
     def hashed(x: Column) -> Column:
@@ -125,8 +138,9 @@ def line_rules(docs: DataFrame, document_share: float = 0.05, least_documents: i
         F.transform(F.transform("lines", line), hashed).alias("lines")),
         "quality-facts")
 
-    lines = (facts.select("doc_id", "host", "digest", F.posexplode("lines").alias("place", "line"))
-             .select("doc_id", "host", "digest", "place", "line.*"))
+    followed = F.transform("lines", lambda x, i: F.struct(x.alias("line"), F.get("lines", i + 1)["head"].alias("after")))
+    lines = (facts.select("doc_id", "host", "digest", F.posexplode(followed).alias("place", "at"))
+             .select("doc_id", "host", "digest", "place", "at.line.*", "at.after"))
     templates = saved(_templates(lines, document_share, least_documents), "quality-templates")
     # A line that a document repeats is counted once, with the words of all its places.
     found = (lines.join(templates, F.expr("host <=> on_host AND hash = template"), "left_semi")
@@ -150,5 +164,5 @@ def without_rejected(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with all their columns."""
     rejected = (line_rules(docs).where("NOT kept")
                 .select(F.col("doc_id").alias("rejected_id"), F.col("digest").alias("rejected_text")).distinct())
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(F.col("rejected_id")) & (
-        F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("rejected_text")), "left_anti")
+    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["rejected_id"]) & (
+        F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == rejected["rejected_text"]), "left_anti")
