@@ -252,6 +252,48 @@ def test_personal_data(spark):
     assert clean[1] == 'Mail <email>, <ip> or 10.0.0.999, card <card>, <phone>, token = "<secret>"' and clean[2] is None
 
 
+def test_personal_data_spans_equal_plain_patterns():
+    # Made-up fragments of addresses, numbers and credentials.
+    rng = random.Random(11)
+    parts = ["a.b", "@", "x-y.", "org", "10.0.0.1", "999", ".", "+49 ", "(30) ", "4111 1111 1111 1111", "1234567", " ", "-",
+             "0f3a9b1c" * 3, "Dr. ", "Anna Berg", "token=", "é", "\n"]
+
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    checks = [(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+              (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+              (r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= len(d := re.sub(r"\D", "", m)) <= 19 and luhn(d)),
+              (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(re.sub(r"\D", "", m)) <= 15)]
+    open_spans = 0
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randrange(25)))
+        base = personal_data.base_spans(text)
+        assert base == sorted((m.start(), k, m.end()) for k, (pattern, valid) in enumerate(checks)
+                              for m in re.finditer(pattern, text) if valid(m[0]))
+        taken, wanted = list(base), []
+        for x in sorted(x for x, _ in _all_candidates(text)):
+            if all(x[2] <= s or e <= x[0] for s, _, e in taken):
+                taken.append(x)
+                wanted.append(x)
+        assert [x for x, _ in personal_data.candidates(text, base)] == wanted
+        open_spans += len(wanted)
+    assert open_spans > 1000
+
+
+def _all_candidates(text):
+    """Candidates of each kind, whatever they overlap."""
+    for kind, pattern, group in ((4, personal_data._SECRET, 0), (5, personal_data._NAME, 1), (6, personal_data._NUMBER, 0)):
+        for m in pattern.finditer(text):
+            yield (m.start(group), kind, m.end(group)), None
+
+
+def test_long_texts_full_of_numbers_take_time_in_proportion():
+    # Made-up phone numbers.
+    text = "call 0171 2345678, " * 100_000
+    assert sum(1 for _ in personal_data.candidates(text, personal_data.base_spans(text))) == 100_000
+
+
 def test_rare_kinds_are_learned_beside_copied_passages(spark):
     # Made-up phone numbers in copied lines, and a made-up credential.
     lines = [f"{word} phone 0171 2345{i}78 {word}" for i, word in enumerate("ask buy cut dig eat fix get hop ink jog".split())]

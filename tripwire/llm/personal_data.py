@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -89,7 +91,9 @@ FEATURES = 1 << 12
 
 
 def candidates(text: str, taken: list[Span]) -> Iterator[tuple[Span, str]]:
-    """Spans that may be personal data and touch no fixed one, each with the labelers' votes.
+    """Spans that may be personal data and touch none in ``taken``, each with the labelers' votes.
+
+    ``taken`` is sorted by start. Of candidates that overlap, the first counts.
 
     A vote is ``+``, ``-`` or ``0`` for no opinion, one letter per labeler:
     pattern, word list, words before, punctuation before, variety of letters.
@@ -100,9 +104,13 @@ def candidates(text: str, taken: list[Span]) -> Iterator[tuple[Span, str]]:
         found += [(m.start(), 6, m.end()) for m in _NUMBER.finditer(text)]
     if any(t in text for t in TITLES):
         found += [(m.start(1), 5, m.end(1)) for m in _NAME.finditer(text)]
+    starts, reach = [s for s, _, _ in taken], list(accumulate((e for _, _, e in taken), max))
+    last = 0
     for start, kind, end in sorted(found):
-        if all(end <= s or e <= start for s, _, e in taken):
-            taken = [*taken, (start, kind, end)]
+        # Of the fixed spans that start before this one's end, none may reach into it.
+        before = bisect_left(starts, end)
+        if last <= start and (not before or reach[before - 1] <= start):
+            last = end
             yield (start, kind, end), _votes(text, start, kind, end)
 
 
@@ -277,10 +285,11 @@ def _written(spans: Column) -> Column:
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All spans of every document as ``kind:start:end``, and counts and a digest of the fixed patterns' ones."""
+    """All spans of every document as ``kind:start:end``, a digest of the fixed patterns' ones, and counts."""
     found = find_personal_data(read_table(spark, tables_dir, "documents"))
     base = F.filter("spans", lambda s: s["rank"] < len(BASE_KINDS))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
     return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in BASE_KINDS],
-                        F.sha2(_written(base), 256).alias("base_sha256"), _written(F.col("spans")).alias("spans"))
+                        F.sha2(_written(base), 256).alias("base_sha256"), _written(F.col("spans")).alias("spans"),
+                        *[count(k).alias(f"n_{k}") for k in FOUND_KINDS], F.size("spans").cast("long").alias("n_spans"))
 
