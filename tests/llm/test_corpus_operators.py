@@ -321,4 +321,26 @@ def test_token_totals_follow_changes(spark, tmp_path):
     totals.commit("1", first)
     totals.commit("1", first)
     totals.commit("2", spark.createDataFrame([(("a b c", "s", "en"), ("a b", "t", "en")), (("x", None, None), None)], kind))
-    assert {(r.source, r.documents, r.tokens) for r in totals.totals().collect()} == {("s", 1, 0), ("t", 1, 2)}
+    found = lambda: {(r.source, r.documents, r.tokens) for r in totals.totals().collect()}
+    assert found() == {("s", 1, 0), ("t", 1, 2)}
+    totals.commit("2", first.limit(0))
+    assert found() == {("s", 2, 3), (None, 1, 1)}
+    totals.commit("1", first.limit(0))
+    assert found() == set()
+
+
+def test_token_totals_equal_a_count_of_what_is_left(spark, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    totals = token_totals.TokenTotals(spark, str(tmp_path / "totals"), [path])
+    encode, rng = token_totals._encoding(path).encode_ordinary, random.Random(12)
+    draw = lambda: (sentence(rng, rng.randrange(9)), rng.choice(["s", "t", None]), rng.choice(["en", "de"]))
+    kind = "before struct<text:string,source:string,lang:string>, after struct<text:string,source:string,lang:string>"
+    held: list[tuple] = []
+    for batch in range(4):
+        changes = [(None, draw()) for _ in range(30)]
+        changes += [(held.pop(rng.randrange(len(held))), rng.choice([None, draw()])) for _ in range(len(held) // 2)]
+        held += [after for _, after in changes if after]
+        totals.commit(str(batch), spark.createDataFrame(changes, kind))
+    wanted = {(s, g): (sum(x[1:] == (s, g) for x in held), sum(len(encode(x[0])) for x in held if x[1:] == (s, g)))
+              for _, s, g in held}
+    assert {(r.source, r.lang): (r.documents, r.tokens) for r in totals.totals().collect()} == wanted

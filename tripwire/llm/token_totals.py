@@ -2,7 +2,8 @@
 
 Counting a corpus anew for every change would read all of it. Here each batch of
 changes is counted alone, as signed differences: an insert adds, a delete takes
-away, a revision does both. Totals are sums over the committed batches.
+away, a revision does both. Totals are sums over the committed batches, of which
+the latest delivery counts.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwire.deliveries import Deliveries
+
 #: How the rank files' publisher splits text into words.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEYS = ("source", "lang", "tokenizer")
@@ -59,22 +62,31 @@ def token_changes(changes: DataFrame, rank_files: Sequence[str]) -> DataFrame:
 
 
 class TokenTotals:
-    """Committed batches below ``folder``, which all machines share."""
+    """Committed batches below ``folder``, which all machines share. One writer at a time."""
 
     def __init__(self, spark: SparkSession, folder: str, rank_files: Sequence[str]):
-        self._spark, self._folder, self._files = spark, folder, list(rank_files)
+        self._spark, self._done, self._files = spark, Deliveries(spark, folder), list(rank_files)
 
     def commit(self, batch: str, changes: DataFrame) -> None:
-        """Add a batch. Committing it again, after a failure or by mistake, replaces it and counts once."""
-        (token_changes(changes, self._files).withColumn("batch", F.lit(batch))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-         .parquet(self._folder))
+        """Add a batch. Committing it again, after a failure or by mistake, replaces it and counts once.
+
+        That holds for a batch that comes back without changes too. A commit that
+        was stopped half-way leaves the totals as they were.
+        """
+        last = self._done.last()
+        number = last.number + 1 if last else 0
+        # A row without documents stands for the batch itself.
+        mark = self._spark.range(1).select(*[F.lit(None).cast("string").alias(k) for k in KEYS],
+                                           F.lit(0).alias("documents"), F.lit(0).alias("tokens"))
+        rows = token_changes(changes, self._files).unionByName(mark)
+        self._done.add(number, number, changes=rows.select("*", F.lit(batch).alias("batch"), F.lit(number).alias("number")))
 
     def totals(self) -> DataFrame:
         """``documents`` and ``tokens`` of all batches by source, language and tokenizer.
 
         Groups whose documents have all gone are left out. There must be a commit.
         """
-        kinds = "source string, lang string, tokenizer string, documents long, tokens long, batch string"
-        return (self._spark.read.schema(kinds).parquet(self._folder).groupBy(*KEYS)
+        rows = self._done.table("changes")
+        latest = rows.groupBy("batch").agg(F.max("number").alias("number"))
+        return (rows.join(latest, ["batch", "number"], "left_semi").groupBy(*KEYS)
                 .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where("documents <> 0"))
