@@ -5,8 +5,9 @@ returns the packed sequences. Every stage gets what the one before kept, and all
 but the last return the columns of ``documents``. A stage whose output is written
 is never repeated when an executor is lost.
 
-Null and empty texts are dropped by the rules; repeated rows are treated alike;
-an empty table gives an empty result; further columns are passed on.
+Null and empty texts are dropped by the rules; of repeated rows one is packed; an
+empty table gives an empty result; further columns, whatever their names, are
+passed on up to the packing.
 """
 
 from __future__ import annotations
@@ -34,14 +35,28 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def apply_quality_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that a network trained on the table ``labels`` takes for junk."""
     network = trained_network(docs, read_table(spark, tables_dir, "labels"))
-    scored = with_quality(docs, network, score="_quality")
-    return scored.where(F.col("_quality") >= LEAST_QUALITY).drop("_quality")
+    score = "quality"
+    while score in map(str.lower, docs.columns):
+        score += "_"
+    return with_quality(docs, network, score=score).where(F.col(score) >= LEAST_QUALITY).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    copies = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps the document with the smallest id of each group of near copies.
+
+    Rows that share an id with others, or have none, are told apart by their
+    texts; of those with equal ids and texts one stays.
+    """
+    unclear = saved(docs.groupBy(F.col("doc_id").alias("id")).count().where("id IS NULL OR count > 1").select(
+        "id", F.lit(True).alias("unclear")), "corpus-unclear-ids")
+    # Keys from texts are larger than any id in use, so that a document with a clear id goes first.
+    by_text = F.shiftrightunsigned(F.xxhash64("row.doc_id", F.coalesce("row.text", F.lit(""))), 2) + F.lit(1 << 62)
+    rows = docs.select(F.struct("*").alias("row")).join(unclear, F.expr("row.doc_id <=> id"), "left").select(
+        "row", "unclear", F.when(F.col("unclear"), by_text).otherwise(F.col("row.doc_id")).alias("key"))
+    copies = saved(near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text")).where("NOT kept").select(
+        F.col("doc_id").alias("key")).distinct(), "corpus-copies")
+    left = rows.join(copies, "key", "left_anti")
+    return left.where("unclear IS NULL").unionByName(left.where("unclear").dropDuplicates(["key"])).select("row.*")
 
 
 def redact(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
