@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripwire.operators import windows as W
 from tripwire.plans import rules
+from tripwire.streaming import joins
 
 NINE = dt.datetime(2026, 3, 2, 9)
 
@@ -36,3 +37,15 @@ def test_rules_of_one_shape_keep_their_own_minimum(spark):
     starts = [first + dt.timedelta(seconds=200 * (slides + i)) for i in range(30)]
     counts = {s: sum(s <= at(m) < s + dt.timedelta(seconds=300) for m in minutes) for s in starts}
     assert got == {(i, s, n) for s, n in counts.items() for i, least in ((0, 1), (1, 3)) if n >= least}
+
+
+def test_orders_meet_logins_by_slot_and_keep_every_match(spark):
+    orders = spark.createDataFrame([(0, i, f"o{i}", 1, at(m)) for i, m in enumerate((0, 29, 30, 61))],
+                                   "partition int, offset long, order_id string, user_id long, order_time timestamp")
+    logins = spark.createDataFrame([(1, "10.0.0.1", at(m)) for m in (-30, -1, 0, 30, 31)], "user_id long, ip string, login_time timestamp")
+    got = joins.recent_logins(orders, logins)
+    assert {(r.order_id, r.login_time) for r in got.collect()} == {
+        (f"o{i}", at(m)) for i, o in enumerate((0, 29, 30, 61)) for m in (-30, -1, 0, 30, 31) if o - 30 <= m <= o}
+    # The slot is a key of the join, not a condition checked on all pairs of a user.
+    join = next(line for line in got._jdf.queryExecution().executedPlan().toString().split("\n") if "Join" in line)
+    assert join.count("slot#") >= 2
