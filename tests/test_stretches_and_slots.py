@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tripwire.operators import windows as W
-from tripwire.plans import rules
+from tripwire.plans import rules, windows
 from tripwire.streaming import joins
 
 NINE = dt.datetime(2026, 3, 2, 9)
@@ -39,6 +39,14 @@ def test_rules_of_one_shape_keep_their_own_minimum(spark):
     assert got == {(i, s, n) for s, n in counts.items() for i, least in ((0, 1), (1, 3)) if n >= least}
 
 
+def test_copies_of_an_order_at_other_times_count_once_per_window(spark):
+    orders = spark.createDataFrame([(1, "a", at(0)), (1, "a", at(7)), (1, "a", at(50)), (1, "b", at(8))],
+                                   "user_id long, order_id string, order_time timestamp")
+    got = {r.window_start: r.order_count for r in windows.bursts(orders, min_orders=1).collect()}
+    want = {r.window_start: r.order_count for r in windows.order_window_counts(orders).collect()}
+    assert got == want and max(got.values()) == 2
+
+
 def test_orders_meet_logins_by_slot_and_keep_every_match(spark):
     orders = spark.createDataFrame([(0, i, f"o{i}", 1, at(m)) for i, m in enumerate((0, 29, 30, 61))],
                                    "partition int, offset long, order_id string, user_id long, order_time timestamp")

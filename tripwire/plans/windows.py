@@ -23,11 +23,23 @@ def order_window_counts(orders: DataFrame, size_ms: int = HALF_HOUR_MS,
 def bursts(orders: DataFrame, min_orders: int = 3, size_ms: int = HALF_HOUR_MS,
            slide_ms: int = FIVE_MINUTES_MS) -> DataFrame:
     """Users with at least ``min_orders`` distinct orders in a sliding window;
-    the detection time is the window end."""
-    counts = order_window_counts(orders, size_ms, slide_ms)
-    return (counts.where(F.col("order_count") >= min_orders)
-            .select("user_id", "window_start", F.col("window_end").alias("detection_time"),
-                    "order_count"))
+    the detection time is the window end.
+
+    The copies of an order may differ in time. Their windows are joined into ranges that
+    don't overlap, so that each window counts the order once.
+    """
+    held = F.struct(*W.start_range(F.col("order_time"), size_ms, slide_ms))
+    copies = (orders.where("order_time IS NOT NULL AND order_id IS NOT NULL").groupBy("user_id", "order_id")
+              .agg(F.array_sort(F.collect_set(held)).alias("held")))
+    apart = F.transform("held", lambda r, i: r.withField("first", F.greatest(
+        r["first"], F.get(F.col("held"), i - 1)["until"])))
+    ranges = copies.select("user_id", F.explode(apart).alias("r")).select("user_id", "r.first", "r.until")
+    start = F.col("_ws")
+    return (W.count_stretches(ranges, ["user_id"]).where(F.col("event_count") >= min_orders)
+            .withColumn("_ws", W.starts_within(slide_ms))
+            .select("user_id", F.timestamp_micros(start).alias("window_start"),
+                    F.timestamp_micros(start + size_ms * 1000).alias("detection_time"),
+                    F.col("event_count").alias("order_count")))
 
 
 def sliding_order_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
