@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tripwire.operators import windows as W
-from tripwire.plans import rules, windows
+from tripwire.plans import outputs, rules, windows
 from tripwire.streaming import joins
 
 NINE = dt.datetime(2026, 3, 2, 9)
@@ -57,3 +57,20 @@ def test_orders_meet_logins_by_slot_and_keep_every_match(spark):
     # The slot is a key of the join, not a condition checked on all pairs of a user.
     join = next(line for line in got._jdf.queryExecution().executedPlan().toString().split("\n") if "Join" in line)
     assert join.count("slot#") >= 2
+
+
+def test_a_merged_run_is_computed_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def user(i):
+        computed.add(1)
+        return i
+
+    table = outputs.AlertTable(spark, str(tmp_path))
+    for n in (3, 4):
+        rows = spark.range(n).select(F.udf(user, "long")("id").alias("user_id"), F.lit(at(0)).alias("detection_time"),
+                                     F.lit(n).alias("order_count"), F.lit(2).alias("ip_count"), F.array(F.lit("10.0.0.1")).alias("ip_addresses"))
+        table.merge(rows, at(n))
+    assert {(r.user_id, r.order_count, r.first_seen) for r in table.current().collect()} == {
+        (0, 4, at(3)), (1, 4, at(3)), (2, 4, at(3)), (3, 4, at(4))}
+    assert computed.value == 3 + 4
