@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tripwire.operators import windows as W
-from tripwire.plans import outputs, rules, windows
+from tripwire.plans import fraud, incidents, outputs, rules, windows
 from tripwire.streaming import joins
 
 NINE = dt.datetime(2026, 3, 2, 9)
@@ -74,3 +74,13 @@ def test_a_merged_run_is_computed_once(spark, tmp_path):
     assert {(r.user_id, r.order_count, r.first_seen) for r in table.current().collect()} == {
         (0, 4, at(3)), (1, 4, at(3)), (2, 4, at(3)), (3, 4, at(4))}
     assert computed.value == 3 + 4
+
+
+def test_an_incident_looks_its_addresses_up_by_episode(spark):
+    alerts = spark.createDataFrame([(1, at(m), at(m + 30), 0) for m in (0, 5, 25, 90)],
+                                   "user_id long, window_start timestamp, detection_time timestamp, episode int")
+    orders = spark.createDataFrame([(1, at(m)) for m in (1, 54, 55, 95)], "user_id long, order_time timestamp")
+    logins = spark.createDataFrame([(1, at(m), 0, m, ip) for m, ip in ((-9, "a"), (-8, "b"), (50, "c"), (60, "d"))],
+                                   "user_id long, login_time timestamp, partition int, offset long, ip string")
+    got = incidents.merge_alerts(alerts, orders, episodes=fraud.address_state(logins)[1]).orderBy("incident_start").collect()
+    assert [(r.alerts, r.orders, r.ip_addresses) for r in got] == [(3, 2, ["a", "b", "c"]), (1, 1, ["a", "b", "c", "d"])]

@@ -6,31 +6,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripwire.operators import state as S
 from tripwire.plans import fraud, inputs
 from tripwire.plans.windows import FIVE_MINUTES_MS, HALF_HOUR_MS
 
 
 def merge_alerts(alerts: DataFrame, orders: DataFrame, size_ms: int = HALF_HOUR_MS,
-                 slide_ms: int = FIVE_MINUTES_MS) -> DataFrame:
+                 slide_ms: int = FIVE_MINUTES_MS, episodes: DataFrame | None = None) -> DataFrame:
     """One row per user and run of overlapping alert windows, with its orders.
 
     Windows start at multiples of ``slide_ms`` and last ``size_ms``, so two
     overlap if their starts are less than ``size_ms`` apart. Orders are
     counted by user and slide first; an incident covers whole slides.
+
+    With ``episodes`` (from ``fraud.address_state``), alerts name their login ``episode``
+    instead of listing addresses. An episode only gains addresses, so that those at its
+    last alert of an incident are looked up once.
     """
-    user = ["user_id"]
-    runs = S.with_episodes(alerts, user, "window_start", size_ms - 1, "incident")
-    incidents = runs.groupBy("user_id", "incident").agg(
-        F.min("window_start").alias("incident_start"), F.min("detection_time").alias("first_detection"),
-        F.max("detection_time").alias("incident_end"), F.count(F.lit(1)).alias("alerts"),
+    by_start = Window.partitionBy("user_id").orderBy("window_start")
+    apart = F.unix_micros("window_start") - F.unix_micros(F.lag("window_start").over(by_start)) >= size_ms * 1000
+    runs = (alerts.where("user_id IS NOT NULL").withColumn("_new", F.when(apart, 1).otherwise(0))
+            .withColumn("incident", F.sum("_new").over(by_start.rowsBetween(Window.unboundedPreceding, 0))))
+    bounds = [F.min("window_start").alias("window_start"), F.min("detection_time").alias("first_detection"),
+              F.max("detection_time").alias("detection_time")]
+    if episodes is None:
+        parts = runs.withColumn("first_detection", F.col("detection_time")).withColumn("n", F.lit(1))
+    else:
+        parts = (runs.groupBy("user_id", "incident", "episode").agg(*bounds, F.count(F.lit(1)).alias("n"))
+                 .join(episodes, ["user_id", "episode"]).withColumn("ip_addresses", fraud.seen_before("detection_time")))
+    incidents = parts.groupBy("user_id", "incident").agg(
+        F.min("window_start").alias("incident_start"), F.min("first_detection").alias("first_detection"),
+        F.max("detection_time").alias("incident_end"), F.sum("n").alias("alerts"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("ip_addresses")))).alias("ip_addresses"))
     slide_us = slide_ms * 1000
     slot = F.floor(F.unix_micros("order_time") / slide_us)
     per_slot = orders.groupBy("user_id", slot.alias("slot")).agg(F.count(F.lit(1)).alias("n"))
-    covered = incidents.select("user_id", "incident", F.explode(F.sequence(
-        F.floor(F.unix_micros("incident_start") / slide_us),
-        F.floor(F.unix_micros("incident_end") / slide_us) - 1)).alias("slot"))
+    covered = (runs.groupBy("user_id", "incident").agg(*bounds).select("user_id", "incident", F.explode(F.sequence(
+        F.floor(F.unix_micros("window_start") / slide_us),
+        F.floor(F.unix_micros("detection_time") / slide_us) - 1)).alias("slot")))
     counts = (covered.join(per_slot, ["user_id", "slot"]).groupBy("user_id", "incident")
               .agg(F.sum("n").alias("orders")))
     return (incidents.join(counts, ["user_id", "incident"])
@@ -40,7 +52,11 @@ def merge_alerts(alerts: DataFrame, orders: DataFrame, size_ms: int = HALF_HOUR_
 
 def fraud_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's overlapping fraud alerts merged into one incident."""
-    return merge_alerts(fraud.fraud_alerts(spark, tables_dir), inputs.unique_orders(spark, tables_dir))
+    orders = inputs.unique_order_times(inputs.decoded_orders(spark, tables_dir))
+    logins = inputs.decoded_logins(spark, tables_dir)
+    alerts, _ = fraud.alerts_with_episode(orders, logins)
+    return merge_alerts(alerts.select("user_id", "window_start", "detection_time", "episode"), orders,
+                        episodes=fraud.address_state(logins)[1])
 
 
 def orders_after_new_address(orders: DataFrame, logins: DataFrame, within_ms: int = HALF_HOUR_MS) -> DataFrame:
