@@ -84,3 +84,17 @@ def test_an_incident_looks_its_addresses_up_by_episode(spark):
                                    "user_id long, login_time timestamp, partition int, offset long, ip string")
     got = incidents.merge_alerts(alerts, orders, episodes=fraud.address_state(logins)[1]).orderBy("incident_start").collect()
     assert [(r.alerts, r.orders, r.ip_addresses) for r in got] == [(3, 2, ["a", "b", "c"]), (1, 1, ["a", "b", "c", "d"])]
+
+
+def test_evidence_is_complete_over_midnight_and_orders_are_not_repeated_per_window(spark):
+    night = 15 * 60
+    orders = spark.createDataFrame([(0, i, f"o{i}", 1, at(night + m), at(night + m)) for i, m in enumerate((-4, -1, 1, 400))],
+                                   "partition int, offset long, order_id string, user_id long, order_time timestamp, arrival_time timestamp")
+    logins = spark.createDataFrame([(0, i, 1, ip, at(night + m)) for i, (m, ip) in enumerate(((-2000, "a"), (-2, "b"), (2, "a"), (500, "c")))],
+                                   "partition int, offset long, user_id long, ip string, login_time timestamp")
+    got = fraud.evidence_records(orders, logins)
+    assert "Expand" not in got._jdf.queryExecution().optimizedPlan().toString()
+    by_time = {r.alert_time: [e.event_id for e in r.matched_events] for r in got.collect()}
+    assert set(by_time) == {at(night + m) for m in (5, 10, 15, 20, 25)}
+    assert all(ids == ["user_ip_logs:0:0", "user_orders:0:0", "user_ip_logs:0:1", "user_orders:0:1", "user_orders:0:2", "user_ip_logs:0:2"]
+               for ids in by_time.values())
