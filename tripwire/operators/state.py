@@ -180,26 +180,32 @@ def last_values(events: DataFrame, keys: list[str], time_col: str, tie_cols: lis
     return out.drop(*[c for c in out.columns if c.startswith("_")])
 
 
-def nth_event_times(rows: DataFrame, keys: list[str], time_col: str, wanted: DataFrame,
-                    chunk_ms: int = 600_000) -> DataFrame:
-    """``wanted`` (columns of ``keys``, ``nth`` and others) with ``reached``, the
-    time of the ``nth`` event of its key in time order.
+def part_episodes(parts: DataFrame, keys: list[str], asked: DataFrame, gap: str, episode: str = "episode") -> DataFrame:
+    """Events summed up by chunk, once for each gap asked of their key, with the ``episode`` they lie in.
 
-    Keys with fewer events are left out. Events are counted by chunk first, so
-    only the chunk that holds the event is numbered, not the whole key.
+    A part has a ``chunk`` and the ``first`` and ``last`` time (microseconds) of some of its
+    events. Chunks are no longer than any gap, so that episodes only end between them.
+    ``asked`` is one row with ``gaps``: an array of the first key, the ``gap`` in
+    milliseconds and other columns, which are added to the rows.
     """
-    part = [*keys, "_chunk"]
-    rows = rows.select(*keys, F.col(time_col).alias("reached"),
-                       _bucket(F.col(time_col), chunk_ms).alias("_chunk"))
-    to_here = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, 0)
-    chunks = (rows.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_end", F.sum("_n").over(to_here)))
-    places = (wanted.join(chunks, keys)
-              .where((F.col("nth") <= F.col("_end")) & (F.col("nth") > F.col("_end") - F.col("_n")))
-              .withColumn("_place", F.col("nth") - (F.col("_end") - F.col("_n"))).drop("_n", "_end"))
-    numbered = rows.withColumn("_place", F.row_number().over(
-        Window.partitionBy(*part).orderBy("reached")).cast("bigint"))
-    return places.join(numbered, [*part, "_place"]).drop("_chunk", "_place")
+    ordered = Window.partitionBy(*keys).orderBy("chunk", "first").rowsBetween(Window.unboundedPreceding, -1)
+    by_gap = Window.partitionBy(*keys, gap).orderBy("chunk", "first").rowsBetween(Window.unboundedPreceding, 0)
+    added = [f.name for f in asked.schema["gaps"].dataType.elementType if f.name != keys[0]]
+    return (parts.withColumn("_idle", F.col("first") - F.max("last").over(ordered)).crossJoin(asked.select("gaps"))
+            .withColumn("_g", F.explode(F.filter("gaps", lambda g: g[keys[0]] == F.col(keys[0]))))
+            .select(*parts.columns, "_idle", *[F.col("_g")[c].alias(c) for c in added])
+            .withColumn(episode, F.count_if(F.col("_idle") > _us(F.col(gap))).over(by_gap)).drop("_idle"))
+
+
+def nth_event_times(chunks: DataFrame, wanted: DataFrame, on: list[str]) -> DataFrame:
+    """``chunks`` joined with ``wanted`` where they hold the ``nth`` event, with ``reached``, its time.
+
+    A chunk has its ``times``, their number ``n`` and ``end``, the number of events up to
+    its end. Only the times of the chunk that holds the event are sorted.
+    """
+    place = F.col("nth") - (F.col("end") - F.col("n"))
+    return (chunks.join(wanted, on).where((place >= 1) & (place <= F.col("n")))
+            .withColumn("reached", F.get(F.array_sort("times"), (place - 1).cast("int"))))
 
 
 def first_appearances(events: DataFrame, keys: list[str], time_col: str,

@@ -8,7 +8,7 @@ rule of a document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwire.operators import state as S
@@ -17,6 +17,8 @@ from tripwire.plans import inputs, rules
 STATE_KEYS = ("session_id", "user_id")
 # A state rule without a condition asks for two entries.
 DEFAULT_SIZE = 2
+# Events are first summed up by chunks of this length, or of the shortest timeout.
+CHUNK_MS = 600_000
 
 
 def active_state_rules(docs: DataFrame) -> DataFrame:
@@ -46,33 +48,49 @@ def active_state_rules(docs: DataFrame) -> DataFrame:
 def evaluate_state_rules(clicks: DataFrame, state_rules: DataFrame) -> DataFrame:
     """The episodes in which each state rule's size is reached, and when.
 
-    Rules that share a key and a timeout share their episodes, so events are
-    multiplied by the different pairs of those, not by the rules.
+    Events are summed up per key and short chunk of time before anything else. Only
+    these sums are repeated for the different timeouts, and only the chunks in which a
+    size can be reached meet the rules.
     """
-    scope = ["key_name", "timeout_ms"]
-    keys = [*scope, "state_key"]
-    by_key = clicks.select("user_id", "action", "event_time", F.explode(F.array(*[
-        F.struct(F.lit(k).alias("key_name"), F.col(k).cast("string").alias("state_key"))
-        for k in STATE_KEYS])).alias("k")).select("k.*", "user_id", "action", "event_time")
-    events = S.with_episodes(by_key.join(state_rules.select(*scope).distinct(), "key_name"),
-                             keys, "event_time", "timeout_ms")
-    episode = [*keys, "episode"]
-    # Per action first: a few rows an episode, which also give the distinct actions.
-    actions = events.groupBy(*episode, "action").agg(
-        F.min("event_time").alias("first"), F.max("event_time").alias("last"),
-        F.count(F.lit(1)).alias("n"), F.min("user_id").alias("user_id"))
-    episodes = actions.groupBy(*episode).agg(
-        F.min("first").alias("first_event"), F.max("last").alias("last_event"),
-        F.sum("n").alias("events"), F.min("user_id").alias("user_id"),
-        F.array_sort(F.collect_list(F.when(F.col("action").isNotNull(), F.col("first")))).alias("_firsts"))
-    asked = episodes.join(state_rules, scope)
-    by_action = (asked.where(F.col("distinct") & (F.col("nth") <= F.size("_firsts")))
-                 .withColumn("reached", F.get("_firsts", (F.col("nth") - 1).cast("int"))))
-    by_count = S.nth_event_times(events, episode, "event_time",
-                                 asked.where(~F.col("distinct") & (F.col("nth") <= F.col("events"))))
-    return by_action.unionByName(by_count).select(
-        "rule_name", "rule_index", "state_key", "user_id", "first_event", "last_event", "events",
-        F.col("reached").alias("met_at"))
+    keys = ["key_name", "state_key"]
+    scope = ["key_name", "timeout_ms", "distinct"]
+    episode = Window.partitionBy(*keys, "timeout_ms", "episode")
+    so_far = episode.orderBy("chunk").rowsBetween(Window.unboundedPreceding, 0)
+
+    def parts(distinct: bool, *by: str, **aggs: Column) -> DataFrame:
+        # One row: each key and timeout in use, with the sizes asked for.
+        gaps = (state_rules.where(F.col("distinct") == distinct).groupBy("key_name", "timeout_ms")
+                .agg(F.min("nth").alias("least"), F.max("nth").alias("most"))
+                .agg(F.collect_list(F.struct("key_name", "timeout_ms", "least", "most")).alias("gaps"),
+                     (F.least(F.min("timeout_ms"), F.lit(CHUNK_MS)) * 1000).alias("width")))
+        by_key = F.filter(F.array(*[F.struct(F.lit(k).alias("key_name"), F.col(k).cast("string").alias("state_key"))
+                                    for k in STATE_KEYS]),
+                          lambda k: k["state_key"].isNotNull() & F.exists("gaps", lambda g: g["key_name"] == k["key_name"]))
+        events = (clicks.where("event_time IS NOT NULL").crossJoin(gaps)
+                  .select(F.explode(by_key).alias("k"), "user_id", "action", F.unix_micros("event_time").alias("at"), "width")
+                  .select("k.*", "user_id", "action", "at", F.floor(F.col("at") / F.col("width")).alias("chunk")))
+        summed = events.groupBy(*keys, "chunk", *by).agg(
+            F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("n"),
+            F.min("user_id").alias("user_id"), *[c.alias(name) for name, c in aggs.items()])
+        return S.part_episodes(summed, keys, gaps, "timeout_ms").withColumn("distinct", F.lit(distinct))
+
+    whole = {"first_event": F.min("first"), "last_event": F.max("last"), "events": F.sum("n"), "user_id": F.min("user_id")}
+    chunks = (parts(False, times=F.collect_list("at")).withColumn("end", F.sum("n").over(so_far))
+              .withColumns({name: c.over(episode) for name, c in whole.items()})
+              .where((F.col("end") >= F.col("least")) & (F.col("end") - F.col("n") < F.col("most"))))
+    by_count = S.nth_event_times(chunks, state_rules, scope).withColumnRenamed("reached", "met_at")
+    actions = (parts(True, "action").groupBy(*keys, "timeout_ms", "distinct", "episode", "least", "action")
+               .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"),
+                    F.min("user_id").alias("user_id")))
+    firsts = F.array_sort(F.collect_list(F.when(F.col("action").isNotNull(), F.col("first"))))
+    by_action = (actions.groupBy(*keys, "timeout_ms", "distinct", "episode", "least")
+                 .agg(firsts.alias("firsts"), *[c.alias(name) for name, c in whole.items()])
+                 .where(F.size("firsts") >= F.col("least")).join(state_rules, scope)
+                 .where(F.col("nth") <= F.size("firsts"))
+                 .withColumn("met_at", F.get("firsts", (F.col("nth") - 1).cast("int"))))
+    columns = ["rule_name", "rule_index", "state_key", "user_id", "first_event", "last_event", "events", "met_at"]
+    return by_action.select(*columns).unionByName(by_count.select(*columns)).withColumns(
+        {c: F.timestamp_micros(c) for c in ("first_event", "last_event", "met_at")})
 
 
 def state_rule_table_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
