@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from tests.oracle import spark_rows
-from tripwire.plans import rules, windows
+from tripwire.plans import correlate, rules, windows
 from tripwire.streaming import detectors
 from tripwire.streaming.runner import StreamRun
 
@@ -45,3 +46,29 @@ def test_a_rule_with_many_windows_keeps_few_state_rows(spark, tmp_path):
     want = rules.rule_table_eval(spark, str(tmp_path))
     assert want.groupBy("rule_index").count().count() == len(shapes)
     assert spark_rows(got, want.columns) == spark_rows(want, want.columns)
+
+
+def test_joined_detectors_keep_blocks_and_not_windows(spark, tmp_path):
+    # Made-up orders and logins of two users around the borders of half-hours.
+    times = ["10:00:00", "10:04:59", "10:29:59", "10:30:00", "10:31:00", "10:58:00", "12:00:00", "12:29:00", "12:30:00", "12:31:00"]
+    columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestamp_type int"
+
+    def write(name, body):
+        rows = [(str(user), body(user, i, f"2026-03-01T{t}.000Z"), name, user, i) for user in (1, 2) for i, t in enumerate(times)]
+        spark.createDataFrame([(k.encode(), json.dumps(v).encode(), *rest, datetime(2026, 3, 1), 0) for k, v, *rest in rows],
+                              columns).write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    # One order of each user comes twice, with another time.
+    write("order_messages", lambda user, i, t: {"orderId": f"{user}-{min(i, 8)}", "userId": str(user), "orderTime": t,
+                                                "amount": 1.5, "currency": "EUR"})
+    write("login_messages", lambda user, i, t: {"userId": str(user), "ip": f"10.0.0.{i % (user + 1)}", "loginTime": t, "userAgent": "a"})
+    folder = str(tmp_path / "run")
+    detectors.stream_detector_join(spark, str(tmp_path), folder=folder, last=False)
+    held = [StreamRun(spark, "test", folder).state("bursts_with_ips", operator).count() for operator in (1, 2)]
+    # Each user's open blocks start at 11:30, 12:00 and 12:30; they stand for eight windows.
+    assert held == [2 * 3, 2 * 3]
+    got = detectors.stream_detector_join(spark, str(tmp_path), folder=folder)
+    want = correlate.bursts_join_window_ips(spark, str(tmp_path))
+    columns = ["user_id", "window_start", "order_count", "ip_count"]
+    assert want.count() > 0
+    assert spark_rows(got, columns) == spark_rows(want, columns)

@@ -41,6 +41,33 @@ def order_windows(orders: DataFrame, run: StreamRun | None = None,
             .where(F.col("order_count") >= min_orders))
 
 
+def values_by_block(events: DataFrame, time_col: str, value_col: str, least: int, name: str,
+                    run: StreamRun | None = None, delay: str = TEN_MINUTES) -> DataFrame:
+    """Half-hour windows that slide by 5 minutes and hold at least ``least`` different values of a user.
+
+    Those that start in the same half-hour, the ``block``, are in one row, in the array ``name``;
+    each has its ``start`` and ``values``. The values are kept per user and block, twice each,
+    and not once for each of the six windows that hold them.
+    """
+    events = events.select("user_id", value_col, time_col)
+    if run is not None:
+        events = run.with_end_marker(events, time_col)
+    live = events.withWatermark(time_col, delay).where(real_events(time_col))
+    # An hour holds all that belongs to the half-hour windows starting in its first half.
+    block = W.window_of(F.col(time_col), 2 * HALF_HOUR_MS, HALF_HOUR_MS)
+    slot = W.floor_time(F.col(time_col), FIVE_MINUTES_MS)
+    held = (live.groupBy("user_id", block.alias("block"))
+            .agg(F.collect_set(F.struct(slot.alias("at"), F.col(value_col).alias("value"))).alias("held"))
+            .where(F.size("held") >= least))
+    slide, size = (F.expr(f"INTERVAL {ms // 1000} SECOND") for ms in (FIVE_MINUTES_MS, HALF_HOUR_MS))
+    starts = F.sequence(F.col("block.start"), F.col("block.start") + size - slide, slide)
+    values = lambda s: F.array_distinct(F.transform(
+        F.filter("held", lambda e: (e["at"] >= s) & (e["at"] < s + size)), lambda e: e["value"]))
+    windows = F.transform(starts, lambda s: F.struct(s.alias("start"), values(s).alias("values")))
+    return (held.select("user_id", "block", F.filter(windows, lambda w: F.size(w["values"]) >= least).alias(name))
+            .where(F.size(name) > 0))
+
+
 def order_bursts_stream(records: DataFrame, run: StreamRun | None = None,
                         min_orders: int = 3, delay: str = TEN_MINUTES) -> DataFrame:
     """Users with ``min_orders`` distinct orders in a 30-minute window sliding
@@ -161,19 +188,25 @@ def stream_rule_table_eval(spark: SparkSession, tables_dir: str, folder: str | N
     return run.advance(rule_table_stream(lines, rule_rows, bound, run), "rule_windows", last)
 
 
-def window_ips_stream(records: DataFrame, run: StreamRun | None = None,
-                      delay: str = TEN_MINUTES) -> DataFrame:
-    """Distinct login addresses per user and sliding window, as a stream."""
-    logins = topics.decode_logins(records).rows.where(F.col("ip").isNotNull()).select(
-        "user_id", "ip", "login_time")
-    if run is not None:
-        logins = run.with_end_marker(logins, "login_time")
-    live = logins.withWatermark("login_time", delay).where(real_events("login_time"))
-    w = W.window_of(F.col("login_time"), HALF_HOUR_MS, FIVE_MINUTES_MS)
-    return (live.groupBy("user_id", w.alias("w"))
-            .agg(F.array_sort(F.collect_set("ip")).alias("ips"))
+def bursts_with_ips_stream(orders: DataFrame, logins: DataFrame, run: StreamRun | None = None, min_orders: int = 3,
+                           min_ips: int = 2, delay: str = TEN_MINUTES) -> DataFrame:
+    """Windows in which a user has ``min_orders`` distinct orders and logs in from ``min_ips`` addresses.
+
+    Both sides are windowed streams. They are joined by block of windows, and only blocks in
+    which a window has enough orders, or enough addresses, reach the join.
+    """
+    b = values_by_block(orders, "order_time", "order_id", min_orders, "bursts", run, delay)
+    ips = values_by_block(logins.where(F.col("ip").isNotNull()), "login_time", "ip", min_ips, "used", run, delay)
+    # The order ids have been counted and needn't be kept until the logins come.
+    b = b.withColumn("bursts", F.transform("bursts", lambda w: F.struct(
+        w["start"].alias("start"), F.size(w["values"]).cast("bigint").alias("order_count"))))
+    pairs = F.flatten(F.transform("bursts", lambda w: F.transform(
+        F.filter("used", lambda u: u["start"] == w["start"]),
+        lambda u: F.struct(w["start"].alias("start"), w["order_count"].alias("order_count"), u["values"].alias("ips")))))
+    return (b.join(ips, ["user_id", "block"]).select("user_id", F.explode(pairs).alias("w"))
             .select("user_id", F.col("w.start").alias("window_start"),
-                    F.col("w.end").alias("window_end"), "ips"))
+                    (F.col("w.start") + F.expr(f"INTERVAL {HALF_HOUR_MS // 1000} SECOND")).alias("detection_time"),
+                    "w.order_count", F.size("w.ips").alias("ip_count"), F.array_sort("w.ips").alias("ips")))
 
 
 def stream_detector_join(spark: SparkSession, tables_dir: str, folder: str | None = None, last: bool = True,
@@ -181,12 +214,9 @@ def stream_detector_join(spark: SparkSession, tables_dir: str, folder: str | Non
     """Order bursts and per-window login addresses, each a windowed stream,
     joined on user and window; pairs with two or more addresses."""
     run = StreamRun(spark, "stream_detector_join", folder)
-    b = order_bursts_stream(table_stream(spark, tables_dir, inputs.ORDER_RECORDS, files_per_batch), run)
-    ips = window_ips_stream(table_stream(spark, tables_dir, inputs.LOGIN_RECORDS, files_per_batch), run)
-    joined = b.join(ips, ["user_id", "window_start"])
-    out = (joined.withColumn("ip_count", F.size("ips")).where(F.col("ip_count") >= 2)
-           .select("user_id", "window_start", "detection_time", "order_count", "ip_count", "ips"))
-    return run.advance(out, "bursts_with_ips", last)
+    orders = topics.decode_orders(table_stream(spark, tables_dir, inputs.ORDER_RECORDS, files_per_batch)).rows
+    logins = topics.decode_logins(table_stream(spark, tables_dir, inputs.LOGIN_RECORDS, files_per_batch)).rows
+    return run.advance(bursts_with_ips_stream(orders, logins, run), "bursts_with_ips", last)
 
 
 def land_orders(records: DataFrame, run: StreamRun) -> tuple[DataFrame, DataFrame]:
