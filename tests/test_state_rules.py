@@ -50,3 +50,21 @@ def test_timeouts_repeat_chunks_and_not_events(spark):
     asked = spark.sql("SELECT array(named_struct('key', 'k', 'gap', 600000), named_struct('key', 'k', 'gap', 7200000)) AS gaps")
     rows = S.part_episodes(parts, ["key"], asked, "gap").collect()
     assert sorted((r.gap, r.chunk, r.episode) for r in rows) == [(600000, 0, 0), (600000, 1, 1), (7200000, 0, 0), (7200000, 1, 0)]
+
+
+def test_clicks_are_read_once_for_both_kinds_of_rules(spark, tmp_path):
+    # Made-up clicks and one rule of each kind.
+    path = str(tmp_path / "clicks")
+    spark.createDataFrame([(1, "s1", "view", START), (1, "s1", "click", START + timedelta(seconds=5))],
+                          "user_id long, session_id string, action string, event_time timestamp").write.parquet(path)
+    table = spark.createDataFrame([("r", i, "user_id", d, 300_000, 2) for i, d in enumerate((False, True))],
+                                  "rule_name string, rule_index int, key_name string, distinct boolean, timeout_ms long, nth long")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = evaluate_state_rules(spark.read.parquet(path), table)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan parquet") == 1
+        assert sorted((r.rule_index, r.events, r.met_at) for r in found.collect()) == [
+            (i, 2, START + timedelta(seconds=5)) for i in (0, 1)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -57,29 +57,34 @@ def evaluate_state_rules(clicks: DataFrame, state_rules: DataFrame) -> DataFrame
     episode = Window.partitionBy(*keys, "timeout_ms", "episode")
     so_far = episode.orderBy("chunk").rowsBetween(Window.unboundedPreceding, 0)
 
-    def parts(distinct: bool, *by: str, **aggs: Column) -> DataFrame:
+    # One row: the keys in use and the length of a chunk in microseconds.
+    used = state_rules.agg(F.collect_set("key_name").alias("names"),
+                           (F.least(F.min("timeout_ms"), F.lit(CHUNK_MS)) * 1000).alias("width"))
+    by_key = F.filter(F.array(*[F.struct(F.lit(k).alias("key_name"), F.col(k).cast("string").alias("state_key"))
+                                for k in STATE_KEYS]),
+                      lambda k: k["state_key"].isNotNull() & F.array_contains("names", k["key_name"]))
+    events = (clicks.where("event_time IS NOT NULL").crossJoin(used)
+              .select(F.explode(by_key).alias("k"), "user_id", "action", F.unix_micros("event_time").alias("at"), "width")
+              .select("k.*", "user_id", "action", "at", F.floor(F.col("at") / F.col("width")).alias("chunk")))
+    # Both kinds of rules read the same columns of these sums, so Spark parses and shuffles the events once.
+    by_chunk = events.groupBy(*keys, "chunk", "action").agg(F.collect_list("at").alias("times"), F.min("user_id").alias("user_id"))
+
+    def parts(distinct: bool, summed: DataFrame) -> DataFrame:
         # One row: each key and timeout in use, with the sizes asked for.
         gaps = (state_rules.where(F.col("distinct") == distinct).groupBy("key_name", "timeout_ms")
                 .agg(F.min("nth").alias("least"), F.max("nth").alias("most"))
-                .agg(F.collect_list(F.struct("key_name", "timeout_ms", "least", "most")).alias("gaps"),
-                     (F.least(F.min("timeout_ms"), F.lit(CHUNK_MS)) * 1000).alias("width")))
-        by_key = F.filter(F.array(*[F.struct(F.lit(k).alias("key_name"), F.col(k).cast("string").alias("state_key"))
-                                    for k in STATE_KEYS]),
-                          lambda k: k["state_key"].isNotNull() & F.exists("gaps", lambda g: g["key_name"] == k["key_name"]))
-        events = (clicks.where("event_time IS NOT NULL").crossJoin(gaps)
-                  .select(F.explode(by_key).alias("k"), "user_id", "action", F.unix_micros("event_time").alias("at"), "width")
-                  .select("k.*", "user_id", "action", "at", F.floor(F.col("at") / F.col("width")).alias("chunk")))
-        summed = events.groupBy(*keys, "chunk", *by).agg(
-            F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("n"),
-            F.min("user_id").alias("user_id"), *[c.alias(name) for name, c in aggs.items()])
-        return S.part_episodes(summed, keys, gaps, "timeout_ms").withColumn("distinct", F.lit(distinct))
+                .agg(F.collect_list(F.struct("key_name", "timeout_ms", "least", "most")).alias("gaps")))
+        summed = summed.withColumns({"first": F.array_min("times"), "last": F.array_max("times"), "n": F.size("times").cast("bigint")})
+        return (S.part_episodes(summed.drop("times") if distinct else summed, keys, gaps, "timeout_ms")
+                .withColumn("distinct", F.lit(distinct)))
 
     whole = {"first_event": F.min("first"), "last_event": F.max("last"), "events": F.sum("n"), "user_id": F.min("user_id")}
-    chunks = (parts(False, times=F.collect_list("at")).withColumn("end", F.sum("n").over(so_far))
+    all_times = by_chunk.groupBy(*keys, "chunk").agg(F.flatten(F.collect_list("times")).alias("times"), F.min("user_id").alias("user_id"))
+    chunks = (parts(False, all_times).withColumn("end", F.sum("n").over(so_far))
               .withColumns({name: c.over(episode) for name, c in whole.items()})
               .where((F.col("end") >= F.col("least")) & (F.col("end") - F.col("n") < F.col("most"))))
     by_count = S.nth_event_times(chunks, state_rules, scope).withColumnRenamed("reached", "met_at")
-    actions = (parts(True, "action").groupBy(*keys, "timeout_ms", "distinct", "episode", "least", "action")
+    actions = (parts(True, by_chunk).groupBy(*keys, "timeout_ms", "distinct", "episode", "least", "action")
                .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"),
                     F.min("user_id").alias("user_id")))
     firsts = F.array_sort(F.collect_list(F.when(F.col("action").isNotNull(), F.col("first"))))

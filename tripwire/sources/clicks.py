@@ -47,12 +47,16 @@ def read_click_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _clean(line: Column) -> Column:
-    """Strip a leading byte-order mark and a trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), "\r$", "")
+    """Strip a leading byte-order mark and a trailing carriage return.
+
+    Few lines have one, so the patterns only run on lines with such a character.
+    """
+    text = F.when(line.startswith("\ufeff"), F.regexp_replace(line, "^\ufeff", "")).otherwise(line)
+    return F.when(text.contains("\r"), F.regexp_replace(text, "\r$", "")).otherwise(text)
 
 
 def _skipped(clean: Column, line_no: Column) -> Column:
-    return (line_no == 1) | (P.strip(clean) == "") | clean.startswith("#")
+    return (line_no == 1) | ~clean.rlike(r"\S") | clean.startswith("#")
 
 
 def skipped_lines(lines: DataFrame) -> Column:
