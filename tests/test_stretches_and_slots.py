@@ -4,6 +4,7 @@ history, on rows made up for the test."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -98,3 +99,20 @@ def test_evidence_is_complete_over_midnight_and_orders_are_not_repeated_per_wind
     assert set(by_time) == {at(night + m) for m in (5, 10, 15, 20, 25)}
     assert all(ids == ["user_ip_logs:0:0", "user_orders:0:0", "user_ip_logs:0:1", "user_orders:0:1", "user_orders:0:2", "user_ip_logs:0:2"]
                for ids in by_time.values())
+
+
+def test_bursts_are_counted_by_user_and_day(spark):
+    # Made-up orders on both sides of midnight; a slide of 7 minutes does not divide a day.
+    minutes = [-20, -3, 0, 4, 11, 1438, 1441, 1445]
+    midnight = dt.datetime(2026, 3, 2)
+    orders = spark.createDataFrame([(1, f"o{i}", midnight + dt.timedelta(minutes=m)) for i, m in enumerate(minutes)],
+                                   "user_id long, order_id string, order_time timestamp")
+    for slide in (5, 7):
+        found = windows.bursts(orders, min_orders=3, slide_ms=slide * 60_000)
+        first = int((midnight - dt.datetime(1970, 1, 1)).total_seconds()) // 60
+        starts = [s for s in range((first - 60) // slide * slide, first + 1500, slide)]
+        counts = {s: sum(s <= first + m < s + 30 for m in minutes) for s in starts}
+        want = {dt.datetime(1970, 1, 1) + dt.timedelta(minutes=s): n for s, n in counts.items() if n >= 3}
+        rows = found.collect()
+        assert len(rows) == len(want) and {r.window_start: r.order_count for r in rows} == want
+        assert re.search(r"windowspecdefinition\(user_id#\d+L, day#", found._jdf.queryExecution().optimizedPlan().toString())

@@ -65,6 +65,15 @@ def start_range(time: Column, size_ms: int | Column, slide_ms: int | Column) ->
     return [(low - F.pmod(low, slide_us) + slide_us).alias("first"), (us - F.pmod(us, slide_us) + slide_us).alias("until")]
 
 
+def cut_ranges(ranges: DataFrame, length_ms: int, block: str) -> DataFrame:
+    """``ranges`` of window starts cut where a ``block`` of ``length_ms``, a multiple of the slide, ends."""
+    length = F.lit(length_ms).cast("bigint") * 1000
+    first, until = F.col("first"), F.col("until")
+    blocks = F.sequence(first - F.pmod(first, length), until - 1 - F.pmod(until - 1, length), length)
+    return (ranges.where(first < until).withColumn(block, F.explode(blocks))
+            .withColumns({"first": F.greatest(first, F.col(block)), "until": F.least(until, F.col(block) + length)}))
+
+
 def count_stretches(ranges: DataFrame, keys: list[str]) -> DataFrame:
     """Stretches of window starts (``first`` to before ``until``) with the same ``event_count``.
 

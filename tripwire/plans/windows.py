@@ -10,6 +10,7 @@ from tripwire.plans import inputs
 
 HALF_HOUR_MS = 30 * 60 * 1000
 FIVE_MINUTES_MS = 5 * 60 * 1000
+DAY_MS = 24 * 3600 * 1000
 
 
 def order_window_counts(orders: DataFrame, size_ms: int = HALF_HOUR_MS,
@@ -26,7 +27,9 @@ def bursts(orders: DataFrame, min_orders: int = 3, size_ms: int = HALF_HOUR_MS,
     the detection time is the window end.
 
     The copies of an order may differ in time. Their windows are joined into ranges that
-    don't overlap, so that each window counts the order once.
+    don't overlap, so that each window counts the order once. Windows are counted by user
+    and day of their start, so that a task holds neither a user's whole history nor what
+    a caller joins by user.
     """
     held = F.struct(*W.start_range(F.col("order_time"), size_ms, slide_ms))
     copies = (orders.where("order_time IS NOT NULL AND order_id IS NOT NULL").groupBy("user_id", "order_id")
@@ -34,8 +37,9 @@ def bursts(orders: DataFrame, min_orders: int = 3, size_ms: int = HALF_HOUR_MS,
     apart = F.transform("held", lambda r, i: r.withField("first", F.greatest(
         r["first"], F.get(F.col("held"), i - 1)["until"])))
     ranges = copies.select("user_id", F.explode(apart).alias("r")).select("user_id", "r.first", "r.until")
+    by_day = W.cut_ranges(ranges, -(-DAY_MS // slide_ms) * slide_ms, "day")
     start = F.col("_ws")
-    return (W.count_stretches(ranges, ["user_id"]).where(F.col("event_count") >= min_orders)
+    return (W.count_stretches(by_day, ["user_id", "day"]).where(F.col("event_count") >= min_orders)
             .withColumn("_ws", W.starts_within(slide_ms))
             .select("user_id", F.timestamp_micros(start).alias("window_start"),
                     F.timestamp_micros(start + size_ms * 1000).alias("detection_time"),
