@@ -116,3 +116,14 @@ def test_bursts_are_counted_by_user_and_day(spark):
         rows = found.collect()
         assert len(rows) == len(want) and {r.window_start: r.order_count for r in rows} == want
         assert re.search(r"windowspecdefinition\(user_id#\d+L, day#", found._jdf.queryExecution().optimizedPlan().toString())
+
+
+def test_alerts_count_unique_orders_without_gathering_them(spark):
+    # Made-up orders and logins; one order lies in the next day.
+    orders = spark.createDataFrame([(1, f"o{m}", at(m)) for m in (0, 7, 12, 33, 36, 1500)], "user_id long, order_id string, order_time timestamp")
+    logins = spark.createDataFrame([(0, i, 1, ip, at(-9)) for i, ip in enumerate("ab")],
+                                   "partition int, offset long, user_id long, ip string, login_time timestamp")
+    want = {(r.window_start, r.order_count) for r in windows.bursts(orders).collect()}
+    found = fraud.alerts_from(orders, logins)
+    assert want and {(r.window_start, r.order_count) for r in found.collect()} == want
+    assert "collect_set" not in found._jdf.queryExecution().optimizedPlan().toString()
