@@ -48,7 +48,8 @@ class IdleState(StatefulProcessor):
         self.open(handle)
 
     def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
-        last = self.last_at.get()[0] if self.last_at.exists() else None
+        held = self.last_at.get()
+        last = held[0] if held else None
         known = last is not None
         self.value = self.load() if known else self.empty()
         for row in sorted(rows, key=lambda r: (r.slot_end, r.first_at is None, r.first_at)):
@@ -57,7 +58,8 @@ class IdleState(StatefulProcessor):
                     self.value = self.empty()
                 last = row.last_at if last is None else max(last, row.last_at)
             yield from self.step(key[0], row, last)
-        if last is not None:
+        # New state that this batch's timers would clear again is not stored at all.
+        if last is not None and (known or self._expiry(last) >= timerValues.getCurrentWatermarkInMs()):
             self.last_at.update((last,))
             self.store()
             if not known:
@@ -295,7 +297,7 @@ def stream_login_ip_list(spark: SparkSession, tables_dir: str, folder: str | Non
                          files_per_batch: int | None = None, **options) -> DataFrame:
     """The user's last five addresses after each slot of the login stream."""
     run = StreamRun(spark, "stream_login_ip_list", folder)
-    return run.advance(address_lists(_logins(spark, tables_dir, files_per_batch), run, **options), "lists", last)
+    return run.advance(address_lists(_logins(spark, tables_dir, files_per_batch), run, **options), "lists", last, files_per_batch is None)
 
 
 def stream_login_distinct_ips(spark: SparkSession, tables_dir: str, folder: str | None = None, last: bool = True,
@@ -305,7 +307,7 @@ def stream_login_distinct_ips(spark: SparkSession, tables_dir: str, folder: str
     A slot gives a row for each address used in it; the last one holds them all.
     """
     run = StreamRun(spark, "stream_login_distinct_ips", folder)
-    rows = run.advance(distinct_addresses(_logins(spark, tables_dir, files_per_batch), run, **options), "addresses", last)
+    rows = run.advance(distinct_addresses(_logins(spark, tables_dir, files_per_batch), run, **options), "addresses", last, files_per_batch is None)
     latest = F.max_by(F.struct("last_at", "ips"), F.struct("last_at", F.size("ips"))).alias("l")
     return rows.groupBy("user_id", "slot_end").agg(latest).select("user_id", "slot_end", "l.*")
 
@@ -315,7 +317,7 @@ def stream_activity_running_totals(spark: SparkSession, tables_dir: str, folder:
     """Running count and amounts per user after each slot of the activity stream."""
     run = StreamRun(spark, "stream_activity_running_totals", folder)
     rows = activity.typed_activity(table_stream(spark, tables_dir, inputs.ACTIVITY_ROWS, files_per_batch))
-    return run.advance(activity_totals(rows.select("user_id", "swim_time", "amount"), run, **options), "totals", last)
+    return run.advance(activity_totals(rows.select("user_id", "swim_time", "amount"), run, **options), "totals", last, files_per_batch is None)
 
 
 def stream_fraud_alerts(spark: SparkSession, tables_dir: str, folder: str | None = None, last: bool = True,
@@ -324,4 +326,4 @@ def stream_fraud_alerts(spark: SparkSession, tables_dir: str, folder: str | None
     run = StreamRun(spark, "stream_fraud_alerts", folder)
     orders = topics.decode_orders(table_stream(spark, tables_dir, inputs.ORDER_RECORDS, files_per_batch)).rows
     found = alerts(orders, _logins(spark, tables_dir, files_per_batch), run, **options)
-    return run.advance(found, "alerts", last)
+    return run.advance(found, "alerts", last, files_per_batch is None)
